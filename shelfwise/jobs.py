@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import retail, retail_sql
+from shelfwise.operators import breakdowns, quality, retail, retail_sql, stock, timeline
 from shelfwise.sources.tables import load_table, read_purchases, read_stock
 
 
@@ -127,3 +127,138 @@ def lowest_revenue_area_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insufficient_stock_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_sql.insufficient_stock_sql(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+# Breakdowns, timelines, quality and stock views.
+
+
+def payment_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.payment_type_share(_p(spark, tables_dir))
+
+
+def hourly_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.hourly_sales_profile(_p(spark, tables_dir))
+
+
+def channel_mix_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.channel_mix_by_area(_p(spark, tables_dir))
+
+
+def product_sales_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.product_sales_ranking(_p(spark, tables_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.top_products_by_revenue(_p(spark, tables_dir))
+
+
+def item_type_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.item_type_revenue_share(_p(spark, tables_dir))
+
+
+def shop_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.shop_leaderboard(_p(spark, tables_dir))
+
+
+def area_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.area_summary(_p(spark, tables_dir))
+
+
+def payment_mix_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.payment_mix_by_area(_p(spark, tables_dir))
+
+
+def top_area_per_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.top_area_per_payment_type(_p(spark, tables_dir))
+
+
+def top_products_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.top_products_per_shop(_p(spark, tables_dir))
+
+
+def top_shops_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.top_shops_per_area(_p(spark, tables_dir))
+
+
+def item_type_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.item_type_price_stats(_p(spark, tables_dir))
+
+
+def products_above_item_type_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.products_above_item_type_average(_p(spark, tables_dir))
+
+
+def item_type_share_standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.item_type_share_standardized(_p(spark, tables_dir))
+
+
+def shop_home_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.shop_home_area(_p(spark, tables_dir))
+
+
+def price_quantiles_by_item_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.price_quantiles_by_item_type(_p(spark, tables_dir))
+
+
+def daily_units_by_item_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.daily_units_by_item_type(_p(spark, tables_dir))
+
+
+def daily_revenue_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.daily_revenue_by_area(_p(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.late_arrival_report(_p(spark, tables_dir))
+
+
+def cumulative_revenue_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.cumulative_revenue_by_shop(_p(spark, tables_dir))
+
+
+def weekly_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.weekly_top_products(_p(spark, tables_dir))
+
+
+def weekly_revenue_growth_by_item_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.weekly_revenue_growth_by_item_type(_p(spark, tables_dir))
+
+
+def product_item_type_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.product_item_type_conflicts(_p(spark, tables_dir))
+
+
+def multi_price_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.multi_price_products(_p(spark, tables_dir))
+
+
+def purchase_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.purchase_quality_report(_p(spark, tables_dir))
+
+
+def duplicate_purchase_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_purchase_rows(_p(spark, tables_dir))
+
+
+def standardize_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.standardize_purchases(_p(spark, tables_dir))
+
+
+def stock_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_coverage(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+def unsold_stocked_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.unsold_stocked_products(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+def products_missing_from_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.products_missing_from_stock(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+def stock_shortfall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_shortfall_summary(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+def days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.days_of_cover(_p(spark, tables_dir), _s(spark, tables_dir))
