@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import breakdowns, quality, retail, retail_sql, stock, timeline
+from shelfwise.sources import purchase_files, stock_files
 from shelfwise.sources.tables import load_table, read_purchases, read_stock
 
 
@@ -262,3 +263,51 @@ def stock_shortfall_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_of_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.days_of_cover(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+# Raw purchase and stock files.
+
+
+def _pf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "purchase_files")
+
+
+def _sf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_table(spark, tables_dir, "stock_files")
+
+
+def quarantine_purchase_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchase_files.quarantined_lines(_pf(spark, tables_dir))
+
+
+def purchase_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchase_files.purchase_file_reconciliation(_pf(spark, tables_dir))
+
+
+def purchase_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchase_files.purchase_schema_inference(_pf(spark, tables_dir))
+
+
+def merge_stock_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_files.current_stock(_sf(spark, tables_dir))
+
+
+def quarantine_stock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_files.quarantined_stock_lines(_sf(spark, tables_dir))
+
+
+def stock_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_files.stock_level_history(_sf(spark, tables_dir))
+
+
+def stock_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_files.stock_file_reconciliation(_sf(spark, tables_dir))
+
+
+def stock_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock_files.stock_schema_inference(_sf(spark, tables_dir))
+
+
+def insufficient_current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = stock_files.current_stock(_sf(spark, tables_dir))
+    return stock.insufficient_current_stock(_p(spark, tables_dir), current)
