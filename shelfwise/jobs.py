@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import breakdowns, quality, retail, retail_sql, stock, timeline
+from shelfwise.operators import (
+    breakdowns,
+    forecast,
+    locations,
+    quality,
+    retail,
+    retail_sql,
+    sketches,
+    stock,
+    timeline,
+)
 from shelfwise.sources import purchase_files, stock_files
 from shelfwise.sources.tables import load_table, read_purchases, read_stock
 
@@ -311,3 +321,42 @@ def stock_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insufficient_current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = stock_files.current_stock(_sf(spark, tables_dir))
     return stock.insufficient_current_stock(_p(spark, tables_dir), current)
+
+
+# Sketches, samples, location models and forecasts.
+
+
+def approx_distinct_products_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_area(_p(spark, tables_dir))
+
+
+def approx_distinct_products_per_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_products_per_shop(_p(spark, tables_dir))
+
+
+def approx_price_quantiles_by_item_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_price_quantiles_by_item_type(_p(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_products(_p(spark, tables_dir))
+
+
+def sample_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.sample_purchases(_p(spark, tables_dir))
+
+
+def preview_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.preview_purchases(_p(spark, tables_dir))
+
+
+def balanced_longitude_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.balanced_longitude_bands(_p(spark, tables_dir))
+
+
+def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return locations.location_clusters(_p(spark, tables_dir))
+
+
+def demand_forecast_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.demand_forecast_per_product(_p(spark, tables_dir), _s(spark, tables_dir))
