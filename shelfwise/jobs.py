@@ -22,6 +22,8 @@ from shelfwise.operators import (
     stock,
     timeline,
 )
+from shelfwise.plans import ingest, report, upsert
+from shelfwise.plans.lineage import fresh_location
 from shelfwise.sources import purchase_files, stock_files
 from shelfwise.sources.tables import load_table, read_purchases, read_stock
 
@@ -360,3 +362,31 @@ def location_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_forecast_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.demand_forecast_per_product(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+# Jobs that write tables under the session's checkpoint folder.
+
+
+def ingest_purchase_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.load_purchase_files(_pf(spark, tables_dir), fresh_location(spark, "purchase_load"))
+
+
+def retail_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.run_retail_report(
+        _p(spark, tables_dir), _s(spark, tables_dir), fresh_location(spark, "retail_report")
+    )
+
+
+def retail_report_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.run_retail_report_from_files(
+        _pf(spark, tables_dir),
+        _sf(spark, tables_dir),
+        fresh_location(spark, "daily_state"),
+        fresh_location(spark, "daily_report"),
+    )
+
+
+def upsert_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = fresh_location(spark, "product_totals")
+    upsert.merge_file_dates(_p(spark, tables_dir), target)
+    return upsert.product_totals(spark, target)
