@@ -60,11 +60,28 @@ def _present(kind: Column) -> Column:
     return kind.isNotNull() & (kind != "VOID")
 
 
-def _checked(v: Column, path: str, kind_pattern: str, cast: str) -> tuple[Column, Column]:
+_PATHS = {
+    "product_id": "$.product_id",
+    "shop_id": "$.shop_id",
+    "price": "$.price",
+    "item_type": "$.item_type",
+    "payment_type": "$.payment_type",
+    "purchased_at": "$.purchased_at",
+    "location": "$.location",
+    "lat": "$.location.lat",
+    "lon": "$.location.lon",
+}
+
+
+def _k(name: str) -> Column:
+    """The precomputed kind column of a listed field."""
+    return F.col(f"_k_{name}")
+
+
+def _checked(v: Column, kind: Column, path: str, kind_pattern: str, cast: str) -> tuple[Column, Column]:
     """(value, bad) for a field: value when its kind matches, bad when present with another kind."""
-    k = _kind(v, path)
-    ok = k.rlike(kind_pattern)
-    return F.when(ok, F.variant_get(v, path, cast)), F.coalesce(_present(k) & ~ok, F.lit(False))
+    ok = kind.rlike(kind_pattern)
+    return F.when(ok, F.variant_get(v, path, cast)), F.coalesce(_present(kind) & ~ok, F.lit(False))
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
@@ -72,29 +89,35 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
     Adds ``reason`` (NULL, 'not_object' or 'bad_field') and keeps the original
     ``line`` text, so callers can split loads from quarantine in one pass.
+    Each line is parsed once, and the kind of each listed field is computed
+    once in its own projection before the values and checks use it.
     """
     lines = one_copy_per_line(files)
     text = without_bom(without_trailing_cr("line"))
     lines = lines.withColumn("_text", text).filter(~is_blank(F.col("_text")))
     lines = lines.withColumn("_v", F.try_parse_json("_text"))
+    lines = lines.withColumns(
+        {"_k_root": F.schema_of_variant("_v")}
+        | {f"_k_{name}": _kind(F.col("_v"), path) for name, path in _PATHS.items()}
+    )
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(_k("root").startswith("OBJECT"), F.lit(False))
 
-    product_id, bad_product = _checked(v, "$.product_id", _INTEGER_KINDS, "bigint")
-    shop_id, bad_shop = _checked(v, "$.shop_id", _INTEGER_KINDS, "bigint")
-    price, bad_price = _checked(v, "$.price", _NUMBER_KINDS, "double")
-    item_type, bad_item = _checked(v, "$.item_type", r"^STRING$", "string")
-    payment_type, bad_payment = _checked(v, "$.payment_type", r"^STRING$", "string")
+    product_id, bad_product = _checked(v, _k("product_id"), "$.product_id", _INTEGER_KINDS, "bigint")
+    shop_id, bad_shop = _checked(v, _k("shop_id"), "$.shop_id", _INTEGER_KINDS, "bigint")
+    price, bad_price = _checked(v, _k("price"), "$.price", _NUMBER_KINDS, "double")
+    item_type, bad_item = _checked(v, _k("item_type"), "$.item_type", r"^STRING$", "string")
+    payment_type, bad_payment = _checked(v, _k("payment_type"), "$.payment_type", r"^STRING$", "string")
 
-    ts_kind = _kind(v, "$.purchased_at")
+    ts_kind = _k("purchased_at")
     ts_text = F.when(ts_kind == "STRING", F.variant_get(v, "$.purchased_at", "string"))
     ts_value = F.when(ts_text.rlike(ISO_INSTANT), ts_text.try_cast("timestamp"))
     bad_ts = F.coalesce(_present(ts_kind) & ts_value.isNull(), F.lit(False))
 
-    loc_kind = _kind(v, "$.location")
+    loc_kind = _k("location")
     loc_is_object = F.coalesce(loc_kind.startswith("OBJECT"), F.lit(False))
-    lat, bad_lat = _checked(v, "$.location.lat", _NUMBER_KINDS, "double")
-    lon, bad_lon = _checked(v, "$.location.lon", _NUMBER_KINDS, "double")
+    lat, bad_lat = _checked(v, _k("lat"), "$.location.lat", _NUMBER_KINDS, "double")
+    lon, bad_lon = _checked(v, _k("lon"), "$.location.lon", _NUMBER_KINDS, "double")
     location = F.when(loc_is_object, F.struct(lat.alias("lat"), lon.alias("lon")))
     bad_loc = F.coalesce(_present(loc_kind) & ~loc_is_object, F.lit(False)) | (
         loc_is_object & (bad_lat | bad_lon)
@@ -102,6 +125,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
     bad_field = bad_product | bad_shop | bad_price | bad_item | bad_payment | bad_ts | bad_loc
     reason = F.when(~is_object, F.lit("not_object")).when(bad_field, F.lit("bad_field"))
+    lines = lines.withColumn("reason", reason)
 
     def keep(c: Column) -> Column:
         return F.when(is_object, c)
@@ -117,8 +141,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
         keep(location).alias("location"),
         keep(ts_value).alias("purchased_at"),
         file_date_of("file_name").alias("file_date"),
-        reason.isNotNull().alias("corrupt"),
-        reason.alias("reason"),
+        F.col("reason").isNotNull().alias("corrupt"),
+        "reason",
         "line",
         "copies",
     )
