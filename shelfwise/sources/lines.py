@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 def one_copy_per_line(files: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): a re-delivered file's copies count once.
 
-    Rows sharing file_name and line_no are identical copies, so any of them
-    will do; the aggregate keeps no more than one row per line per task.
+    Rows sharing file_name and line_no are identical copies, so grouping on
+    the text as well gives the same groups and lets Spark use a hash
+    aggregate (with a partial step before the shuffle) instead of sorting.
     """
-    return files.groupBy("file_name", "line_no").agg(
-        F.first("line").alias("line"), F.count(F.lit(1)).alias("copies")
-    )
+    return files.groupBy("file_name", "line_no", "line").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def without_trailing_cr(line: str | Column = "line") -> Column:

@@ -89,17 +89,27 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
     Adds ``reason`` (NULL, 'not_object' or 'bad_field') and keeps the original
     ``line`` text, so callers can split loads from quarantine in one pass.
+    """
+    return classify_lines(files).filter(~F.col("blank")).drop("blank")
+
+
+def classify_lines(files: DataFrame) -> DataFrame:
+    """Every distinct line with ``blank`` and, for the others, the parsed fields and ``reason``.
+
     Each line is parsed once, and the kind of each listed field is computed
     once in its own projection before the values and checks use it.
     """
     lines = one_copy_per_line(files)
     text = without_bom(without_trailing_cr("line"))
-    lines = lines.withColumn("_text", text).filter(~is_blank(F.col("_text")))
-    lines = lines.withColumn("_v", F.try_parse_json("_text"))
-    lines = lines.withColumns(
-        {"_k_root": F.schema_of_variant("_v")}
-        | {f"_k_{name}": _kind(F.col("_v"), path) for name, path in _PATHS.items()}
-    )
+    lines = lines.withColumn("_text", text).withColumn("blank", is_blank(F.col("_text")))
+    # Each line is parsed once. The parsed value and the field kinds come out of
+    # one-row generators: Catalyst cannot push a filter on generated columns
+    # below the generator, so a later filter on the outcome does not re-parse.
+    lines = lines.select("*", F.inline(F.array(F.struct(F.try_parse_json("_text").alias("_v")))))
+    kinds = [F.schema_of_variant("_v").alias("_k_root")] + [
+        _kind(F.col("_v"), path).alias(f"_k_{name}") for name, path in _PATHS.items()
+    ]
+    lines = lines.select("*", F.inline(F.array(F.struct(*kinds))))
     v = F.col("_v")
     is_object = F.coalesce(_k("root").startswith("OBJECT"), F.lit(False))
 
@@ -124,7 +134,11 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
     bad_field = bad_product | bad_shop | bad_price | bad_item | bad_payment | bad_ts | bad_loc
-    reason = F.when(~is_object, F.lit("not_object")).when(bad_field, F.lit("bad_field"))
+    reason = (
+        F.when(F.col("blank"), F.lit(None).cast("string"))
+        .when(~is_object, F.lit("not_object"))
+        .when(bad_field, F.lit("bad_field"))
+    )
     lines = lines.withColumn("reason", reason)
 
     def keep(c: Column) -> Column:
@@ -145,6 +159,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
         "reason",
         "line",
         "copies",
+        "blank",
     )
 
 
@@ -168,18 +183,23 @@ def purchase_file_reconciliation(files: DataFrame) -> DataFrame:
     One pass: lines are first reduced to one row per (file, line) with their
     copy count, then summed per file.
     """
-    lines = one_copy_per_line(files)
-    text = without_bom(without_trailing_cr("line"))
-    parsed = parse_lines(files).select("file_name", "line_no", "corrupt")
-    tagged = lines.withColumn("_blank", is_blank(text)).join(parsed, ["file_name", "line_no"], "left")
-    return tagged.groupBy("file_name").agg(
-        file_date_of(F.first("file_name")).alias("file_date"),
+    tagged = classify_lines(files)
+    per_file = tagged.groupBy("file_name").agg(
         F.sum(F.when(F.col("line_no") == 1, F.col("copies")).otherwise(0)).alias("deliveries"),
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_blank"), 1)).alias("blank_lines"),
-        F.count(F.when(~F.col("_blank"), 1)).alias("loaded_rows"),
+        F.count(F.when(F.col("blank"), 1)).alias("blank_lines"),
+        F.count(F.when(~F.col("blank"), 1)).alias("loaded_rows"),
         F.count(F.when(F.col("corrupt"), 1)).alias("corrupt_lines"),
     )
+    return per_file.select(
+        "file_name",
+        file_date_of("file_name").alias("file_date"),
+        "deliveries",
+        "lines",
+        "blank_lines",
+        "loaded_rows",
+        "corrupt_lines",
+    )
 
 
 def _family(kind: Column) -> Column:
