@@ -199,31 +199,41 @@ def item_type_price_stats(p: DataFrame) -> DataFrame:
 def products_above_item_type_average(p: DataFrame) -> DataFrame:
     """Distinct (item_type, product_id, price) sold above their item type's mean price.
 
-    The mean of each item type is an aggregate with one row per item type,
-    joined back to the priced rows; the strict test is exact (price * n > sum).
+    Rows are first reduced to distinct (item_type, product_id, price) with
+    their row counts, which also give each type's exact sum and count; only
+    those distinct combinations meet the per-type means in the join, so an
+    item type holding a third of all rows is not a hot join key. The strict
+    test is exact: price * n > sum.
     """
-    priced = p.select("item_type", "product_id", unit_price().alias("_price"))
-    means = priced.groupBy("item_type").agg(
-        F.sum("_price").alias("_sum"), F.count("_price").alias("_n")
+    combos = (
+        p.select("item_type", "product_id", unit_price().alias("price"))
+        .groupBy("item_type", "product_id", "price")
+        .agg(_units().alias("_c"))
+    )
+    means = combos.groupBy(F.col("item_type").alias("_type")).agg(
+        F.sum(F.col("price") * F.col("_c")).alias("_sum"),
+        F.sum(F.when(F.col("price").isNotNull(), F.col("_c"))).alias("_n"),
     )
-    means = means.withColumnRenamed("item_type", "_type")
-    joined = priced.join(means, priced["item_type"].eqNullSafe(means["_type"]), "inner")
-    above = joined.filter(F.col("_price") * F.col("_n") > F.col("_sum"))
+    joined = combos.join(means, combos["item_type"].eqNullSafe(means["_type"]), "inner")
+    above = joined.filter(F.col("price") * F.col("_n") > F.col("_sum"))
     return above.select(
         "item_type",
         "product_id",
-        F.col("_price").cast("double").alias("price"),
+        F.col("price").cast("double").alias("price"),
         exact_ratio(F.col("_sum"), F.col("_n")).alias("type_average_price"),
-    ).distinct()
+    )
 
 
 def item_type_share_standardized(p: DataFrame) -> DataFrame:
     """Each standardized item type's units and percentage of all units.
 
     Case, surrounding spaces and composed or decomposed accents are merged;
-    plurals, inner spaces and misspellings stay separate values.
+    plurals, inner spaces and misspellings stay separate values. Rows are
+    counted per raw value first, so the Python normalization runs once per
+    distinct spelling, not once per row.
     """
-    g = p.groupBy(standardize_code("item_type").alias("item_type")).agg(_units().alias("units"))
+    raw = p.groupBy("item_type").agg(_units().alias("_u"))
+    g = raw.groupBy(standardize_code("item_type").alias("item_type")).agg(F.sum("_u").alias("units"))
     return g.select("item_type", "units", percent(F.col("units"), row_count(p)).alias("purchase_percentage"))
 
 
