@@ -34,10 +34,15 @@ def balanced_longitude_bands(p: DataFrame, bands: int = 5) -> DataFrame:
     )
     cum = running_sum(counted, [F.asc("lon")], "_c", "_cum")
     total = counted.select(F.sum("_c")).scalar()
-    cuts = []
-    for b in range(1, bands):
-        position = F.call_function("div", total * b + (bands - 1), F.lit(bands))
-        cuts.append(cum.filter(F.col("_cum") >= position).select(F.min("lon")).scalar())
+    # all cut points in one aggregation: cut(b) is the first lon whose running count reaches ceil(b*N/bands)
+    firsts = [
+        F.min(
+            F.when(F.col("_cum") >= F.call_function("div", total * b + (bands - 1), F.lit(bands)), F.col("lon"))
+        ).alias(f"c{b}")
+        for b in range(1, bands)
+    ]
+    cut_struct = cum.agg(F.struct(*firsts).alias("cuts")).scalar()
+    cuts = [cut_struct.getField(f"c{b}") for b in range(1, bands)]
     band = F.lit(1)
     for c in cuts:
         band = band + F.when(F.col("lon") > c, 1).otherwise(0)
