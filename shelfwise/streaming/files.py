@@ -27,7 +27,12 @@ def stream_purchase_files_to_table(
     trigger_once: bool = True,
 ) -> DataFrame:
     """Load landing line files into the purchases table under ``target``; return the table."""
-    stream = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True)
+        .parquet(landing)
+    )
 
     def sink(batch: DataFrame, epoch: int) -> None:
         ingest.load_purchase_files(batch, target)
