@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import area_of, exact_ratio, money, percent, revenue, unit_price, utc_hour
+from shelfwise.functions import exact_ratio, money, percent, revenue, unit_price, utc_hour
 from shelfwise.functions.text import standardize_code
 from shelfwise.operators.ordering import global_row_number, running_sum
 from shelfwise.operators.ranking import competition_rank, desc_then_key, top_n, top_n_per_group

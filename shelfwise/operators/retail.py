@@ -96,6 +96,9 @@ def top_shop_by_units(p: DataFrame, n: int = 1) -> DataFrame:
     return top_n(counts, desc_then_key("total_sales", ["shop_id"]), n)
 
 
+top_shop_by_sales = top_shop_by_units
+
+
 def top_shop_by_revenue(p: DataFrame, n: int = 1) -> DataFrame:
     """The ``n`` shops with the highest revenue rounded to 2 decimals; NULL ranks last."""
     rev = p.groupBy("shop_id").agg(money(revenue("price")).alias("revenue"))

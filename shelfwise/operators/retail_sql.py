@@ -46,8 +46,14 @@ def percent_sql(part: str, whole: str, places: int = 2) -> str:
 
 
 def register_views(purchases: DataFrame, stock: DataFrame | None = None) -> None:
-    """Expose the inputs to SQL as temp views ``purchases`` and ``stock``."""
+    """Expose the inputs to SQL as temp views ``purchases``, ``stock`` and ``purchases_with_area``.
+
+    ``purchases_with_area`` is every purchase with its longitude area, defined
+    by the SQL form of ``with_area``, so ad-hoc queries can group by area.
+    Views are session-wide: call this again when the inputs change.
+    """
     purchases.createOrReplaceTempView("purchases")
+    with_area_sql(purchases).createOrReplaceTempView("purchases_with_area")
     if stock is not None:
         stock.createOrReplaceTempView("stock")
 

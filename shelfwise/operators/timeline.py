@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import area_of, money, percent, revenue, unit_price, utc_date, week_start
+from shelfwise.functions import area_of, money, percent, revenue, utc_date, week_start
 from shelfwise.operators.ranking import desc_then_key, top_n_per_group
 
 def _units():

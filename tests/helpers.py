@@ -33,7 +33,6 @@ def sort_key(row):
 
 def duckdb_rows(tables_dir: str, sql: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'") if _has_tz(con) else None
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(path):
@@ -41,14 +40,6 @@ def duckdb_rows(tables_dir: str, sql: str):
     return [normalize(r) for r in con.sql(sql).fetchall()]
 
 
-def _has_tz(con) -> bool:
-    try:
-        con.execute("SET TimeZone = 'UTC'")
-        return True
-    except Exception:
-        return False
-
-
 def spark_rows(df):
     return [normalize(r) for r in df.collect()]
 

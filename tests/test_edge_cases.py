@@ -171,3 +171,13 @@ def test_only_the_udf_form_has_a_python_stage(p):
 
     assert "ArrowEvalPython" in plan(retail.with_area_udf(p))
     assert "Python" not in plan(retail.with_area(p))
+
+
+def test_registered_views_answer_ad_hoc_sql(spark, p, s):
+    retail_sql.register_views(p, s)
+    got = spark.sql(
+        "SELECT area, count(*) AS n FROM purchases_with_area WHERE payment_type = 'paypal' "
+        "GROUP BY area ORDER BY n DESC, area LIMIT 1"
+    ).collect()
+    assert [tuple(r) for r in got] == [("Area5", 2)]
+    assert spark.sql("SELECT count(*) FROM stock").first()[0] == 7
