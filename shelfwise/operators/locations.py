@@ -79,7 +79,7 @@ def location_clusters(p: DataFrame, k: int = 5, max_iterations: int = 300) -> Da
     """k geographic clusters of purchase locations (Lloyd's k-means on lon/lat degrees).
 
     The weighted distinct points are checkpointed once; each iteration is one
-    aggregation returning k rows, so only k centers ever reach the driver.
+    aggregation returning k rows, so only k centers ever reach the Spark driver.
     Initial centers are the point nearest the weighted mean, then repeatedly
     the point farthest from the chosen centers; an emptied cluster is
     re-seeded the same way. Iteration stops at a fixed point: every center is

@@ -220,7 +220,7 @@ def purchase_schema_inference(files: DataFrame, max_depth: int = 32) -> DataFram
 
     Objects are unnested level by level with ``variant_explode`` (one row per
     field and line), and the kinds seen per path are reduced by aggregation,
-    so no line or schema is handled on the driver. A path takes bigint when
+    so no line or schema is handled on the Spark driver. A path takes bigint when
     only integers were seen, double for numbers, string/boolean/struct/array
     for one family, string for a mix; null-only paths and paths under a
     non-struct field are left out.

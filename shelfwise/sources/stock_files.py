@@ -32,7 +32,9 @@ def classify_lines(files: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, line, file_date, blank, valid, product_id, quantity.
     """
-    lines = files.dropDuplicates(["file_name", "line_no"]).filter(F.col("line_no") != 1)
+    # copies of a line are identical, so a distinct over the three columns (a hash
+    # aggregate) removes them
+    lines = files.select("file_name", "line_no", "line").distinct().filter(F.col("line_no") != 1)
     text = without_trailing_cr("line")
     parts = F.split(text, ",", -1)
     pid_text = _trim_spaces_tabs(F.element_at(parts, 1))
@@ -131,7 +133,7 @@ def stock_schema_inference(files: DataFrame) -> DataFrame:
     64-bit range, else double if every value is a decimal number, else string;
     string for a column without values. Values are tested untrimmed.
     """
-    lines = files.dropDuplicates(["file_name", "line_no"])
+    lines = files.select("file_name", "line_no", "line").distinct()
     text = without_trailing_cr("line")
     header = lines.filter(F.col("line_no") == 1).agg(F.min(text).alias("h"))
     columns = header.select(F.posexplode(F.split("h", ",", -1)).alias("pos", "column_name"))
