@@ -155,3 +155,8 @@ def stock_schema_inference(files: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return joined.select("column_name", (F.col("pos") + 1).cast("int").alias("position"), data_type.alias("data_type"))
+
+
+def write_stock_level_history(files: DataFrame, path: str) -> None:
+    """Write the stock level history as Parquet partitioned by file_date, replacing ``path``."""
+    stock_level_history(files).write.mode("overwrite").partitionBy("file_date").parquet(path)

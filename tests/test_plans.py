@@ -105,3 +105,22 @@ def test_retail_report_counts(spark, data_root, form):
     assert set(got) == set(report.ANALYSES)
     for name in report.ANALYSES:
         assert got[name] == len(duckdb_rows(tables, duckdb_sql.statement(name)))
+
+
+def test_command_line_report_writes_tables(spark, data_root, capsys):
+    from shelfwise.__main__ import main
+
+    out = scratch()
+    main(["report", "--tables", os.path.join(data_root, "sf0.001"), "--output", out])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert set(printed) == set(report.ANALYSES)
+    assert int(printed["top_products"]) == spark.read.parquet(os.path.join(out, "top_products")).count() == 10
+
+
+def test_history_table_is_partitioned_by_file_date(spark, data_root):
+    from shelfwise.sources.stock_files import write_stock_level_history
+
+    out = os.path.join(scratch(), "history")
+    write_stock_level_history(load_table(spark, os.path.join(data_root, "odd"), "stock_files"), out)
+    assert any(name.startswith("file_date=") for name in os.listdir(out))
+    assert spark.read.parquet(out).count() > 0
