@@ -124,3 +124,18 @@ def test_history_table_is_partitioned_by_file_date(spark, data_root):
     write_stock_level_history(load_table(spark, os.path.join(data_root, "odd"), "stock_files"), out)
     assert any(name.startswith("file_date=") for name in os.listdir(out))
     assert spark.read.parquet(out).count() > 0
+
+
+def test_ingest_ignores_data_of_a_stopped_run(spark, data_root):
+    from pyspark.sql import functions as fn
+
+    from shelfwise.sources.purchase_files import PARSED_COLUMNS, parse_lines
+
+    files = load_table(spark, os.path.join(data_root, "odd"), "purchase_files")
+    target = scratch()
+    # a run that stopped after writing its rows and before committing them
+    parse_lines(files).withColumn("batch_id", fn.lit("stopped")).select(*PARSED_COLUMNS, "batch_id").write.partitionBy(
+        "file_date"
+    ).parquet(os.path.join(target, "purchases"))
+    got = spark_rows(ingest.load_purchase_files(files, target))
+    assert_same_rows(got, spark_rows(purchases_from_files(files)))
