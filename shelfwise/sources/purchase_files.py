@@ -94,11 +94,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
 
 
 def classify_lines(files: DataFrame) -> DataFrame:
-    """Every distinct line with ``blank`` and, for the others, the parsed fields and ``reason``.
-
-    Each line is parsed once, and the kind of each listed field is computed
-    once in its own projection before the values and checks use it.
-    """
+    """Every distinct line with ``blank`` and, for the others, the parsed fields and ``reason``."""
     lines = one_copy_per_line(files)
     text = without_bom(without_trailing_cr("line"))
     lines = lines.withColumn("_text", text).withColumn("blank", is_blank(F.col("_text")))
