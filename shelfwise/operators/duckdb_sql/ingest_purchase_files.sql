@@ -12,5 +12,5 @@ SELECT file_name, line_no,
        THEN TRY_CAST(json_extract_string(j, '$.purchased_at') AS TIMESTAMPTZ) END AS purchased_at,
   CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS file_date,
   (NOT is_object OR bad_field) AS corrupt
-FROM {rows:_purchase_line_checks}
+FROM {rows:_purchase_line_validation}
 WHERE NOT blank

@@ -4,5 +4,5 @@ SELECT file_name, CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})', 1) AS DA
        count(*) FILTER (WHERE blank) AS blank_lines,
        count(*) FILTER (WHERE NOT blank) AS loaded_rows,
        count(*) FILTER (WHERE NOT blank AND (NOT is_object OR bad_field)) AS corrupt_lines
-FROM {rows:_purchase_line_checks}
+FROM {rows:_purchase_line_validation}
 GROUP BY file_name

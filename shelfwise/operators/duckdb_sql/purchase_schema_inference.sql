@@ -1,5 +1,5 @@
 WITH RECURSIVE objects AS (
-  SELECT j FROM {rows:_purchase_line_checks} WHERE is_object
+  SELECT j FROM {rows:_purchase_line_validation} WHERE is_object
 ),
 fields(path, v) AS (
   SELECT u.k, json_extract(o.j, '$."' || u.k || '"') FROM objects o, unnest(json_keys(o.j)) AS u(k)

@@ -59,7 +59,7 @@ def multi_price_products(p: DataFrame) -> DataFrame:
     return per_product.filter(F.col("price_count") >= 2)
 
 
-def _checks() -> list[tuple[str, F.Column]]:
+def _quality_checks() -> list[tuple[str, F.Column]]:
     lon = F.col("location.lon")
     price = F.col("price")
     return [
@@ -87,7 +87,7 @@ def purchase_quality_report(p: DataFrame) -> DataFrame:
     All checks but the repeated-row count come from one pass over the table;
     repeated rows (rows minus distinct rows) need one distinct aggregation.
     """
-    checks = _checks()
+    checks = _quality_checks()
     counts = p.agg(
         _units().alias("_rows"),
         *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks],
