@@ -390,3 +390,7 @@ def upsert_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_location(spark, "product_totals")
     upsert.merge_file_dates(_p(spark, tables_dir), target)
     return upsert.product_totals(spark, target)
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.product_price_history(_p(spark, tables_dir))

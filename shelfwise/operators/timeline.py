@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import area_of, money, percent, revenue, utc_date, week_start
+from shelfwise.functions import area_of, money, percent, revenue, unit_price, utc_date, week_start
 from shelfwise.operators.ranking import desc_then_key, top_n_per_group
 
 def _units():
@@ -97,3 +97,30 @@ def weekly_revenue_growth_by_item_type(p: DataFrame) -> DataFrame:
     change = (F.col("revenue") - F.col("previous_revenue")).cast("decimal(38,2)")
     growth = percent(change, F.col("previous_revenue").cast("decimal(38,2)"))
     return joined.select("item_type", "week_start", "revenue", "previous_revenue", growth.alias("growth_pct"))
+
+
+def product_price_history(p: DataFrame) -> DataFrame:
+    """Each product's modal unit price per UTC purchase day, against its previous selling day.
+
+    Per (product, day) with priced rows: units (priced rows), the price with
+    the most rows (ties to the lower price), the previous selling day's modal
+    price and whether it changed, to spot repricing and price errors. Rows are
+    first counted per (product, day, price); the window then runs per product
+    over its selling days, a number bounded by the length of the period.
+    """
+    priced = _timed(p).select("product_id", utc_date().alias("day"), unit_price().alias("price"))
+    priced = priced.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+    counted = priced.groupBy("product_id", "day", "price").agg(_units().alias("_c"))
+    daily = counted.groupBy("product_id", "day").agg(
+        F.sum("_c").alias("units"),
+        F.min(F.struct(-F.col("_c"), F.col("price"))).getField("price").alias("_modal"),
+    )
+    prev = F.lag("_modal").over(Window.partitionBy("product_id").orderBy("day"))
+    return daily.select(
+        "product_id",
+        "day",
+        "units",
+        F.col("_modal").cast("double").alias("modal_price"),
+        prev.cast("double").alias("previous_modal_price"),
+        F.coalesce(F.col("_modal") != prev, F.lit(False)).alias("price_changed"),
+    )
