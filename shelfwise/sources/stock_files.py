@@ -24,7 +24,7 @@ _DIGITS = r"^[0-9]+$"
 
 
 def _trim_spaces_tabs(c):
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(c, F.lit(" \t"))
 
 
 def classify_lines(files: DataFrame) -> DataFrame:
