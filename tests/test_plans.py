@@ -139,3 +139,13 @@ def test_ingest_ignores_data_of_a_stopped_run(spark, data_root):
     ).parquet(os.path.join(target, "purchases"))
     got = spark_rows(ingest.load_purchase_files(files, target))
     assert_same_rows(got, spark_rows(purchases_from_files(files)))
+
+
+def test_standardized_table_is_partitioned_by_file_date(spark, data_root):
+    from shelfwise.operators.quality import write_standardized
+
+    out = os.path.join(scratch(), "standardized")
+    p = load_table(spark, os.path.join(data_root, "odd"), "purchases")
+    write_standardized(p, out)
+    assert any(name.startswith("file_date=") for name in os.listdir(out))
+    assert spark.read.parquet(out).count() == p.count()

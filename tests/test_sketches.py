@@ -127,3 +127,16 @@ def test_location_clusters_fixed_point(spark, data_root, sf):
         mx, my = sums[cid][0] / m, sums[cid][1] / m
         assert math.isclose(x, mx, rel_tol=1e-6, abs_tol=1e-9)
         assert math.isclose(y, my, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_sketch_option_on_large_groups(spark, data_root):
+    from shelfwise.operators import sketches
+    from shelfwise.sources.tables import read_purchases
+
+    tables = os.path.join(data_root, "sf0.1")
+    exact = dict((a, d) for a, _, d in duck(
+        tables, "SELECT {area}, count(*), count(DISTINCT product_id) FROM purchases GROUP BY 1"))
+    got = spark_rows(sketches.approx_distinct_products_per_area(read_purchases(spark, tables), method="sketch"))
+    for area, _, est in got:
+        if exact[area] >= 1000:
+            assert abs(est - exact[area]) <= 0.05 * exact[area]
