@@ -46,6 +46,7 @@ def hourly_sales_profile(p: DataFrame) -> DataFrame:
         .agg(_units().alias("units"), revenue().alias("_rev"))
     )
     hours = p.sparkSession.range(24).select(F.col("id").cast("int").alias("hour_of_day"))
+    # g has at most one row per hour of the day, 24 rows, so broadcasting it is bounded
     return (
         hours.join(F.broadcast(g), "hour_of_day", "left")
         .select(

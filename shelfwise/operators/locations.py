@@ -50,6 +50,7 @@ def balanced_longitude_bands(p: DataFrame, bands: int = 5) -> DataFrame:
         F.sum("_c").alias("units"), F.min("lon").alias("lower_lon"), F.max("lon").alias("upper_lon")
     )
     all_bands = p.sparkSession.range(1, bands + 1).select(F.col("id").cast("int").alias("band"))
+    # per_band has at most ``bands`` rows, so broadcasting it is bounded
     return (
         all_bands.join(F.broadcast(per_band), "band", "left")
         .select("band", "lower_lon", "upper_lon", F.coalesce("units", F.lit(0)).cast("long").alias("units"))

@@ -48,6 +48,7 @@ def merge_file_dates(p: DataFrame, target: str, dates: list | None = None) -> No
     if pending.isEmpty():
         return
     batch = new_batch_id()
+    # pending holds distinct file dates, at most one per day of the period: a bounded broadcast
     daily = (
         p.join(F.broadcast(pending), "file_date", "left_semi")
         .groupBy("product_id")
