@@ -140,3 +140,18 @@ def test_sketch_option_on_large_groups(spark, data_root):
     for area, _, est in got:
         if exact[area] >= 1000:
             assert abs(est - exact[area]) <= 0.05 * exact[area]
+
+
+def test_heavy_hitters_with_one_product_holding_a_third(spark):
+    from shelfwise.operators import sketches
+    from shelfwise.sources.tables import PURCHASE_SCHEMA
+
+    # made-up purchases: product 1 is a third of all rows, product 2 about 1.3%, product 3 about 0.4%
+    ids = [1] * 1000 + [2] * 40 + [3] * 12 + list(range(100, 100 + 1948))
+    rows = [(pid, "x", 1.0, 1, "card", (0.0, 0.0), None, None) for pid in ids]
+    p = spark.createDataFrame(rows, PURCHASE_SCHEMA).repartition(7)
+    n = len(ids)
+    got = dict(spark_rows(sketches.approx_top_products(p, k=200)))
+    assert 1 in got and 2 in got and 3 not in got
+    assert abs(got[1] - 1000) <= 0.001 * n + n / 201
+    assert abs(got[2] - 40) <= 0.001 * n + n / 201
