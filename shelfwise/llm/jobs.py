@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.llm import near_duplicates
+from shelfwise.llm import near_duplicates, repeated_passages
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +15,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near-duplicates and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps once passages that occur earlier are gone, as counts and a digest of the kept words."""
+    kept = repeated_passages.without_repeated_passages(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
