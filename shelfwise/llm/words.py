@@ -18,11 +18,11 @@ import pyarrow as pa
 #: Texts are handled in blocks of about this many bytes, which bounds the arrays built from them.
 BLOCK_BYTES = 1 << 20
 
-#: Words up to this many bytes are hashed eight bytes at a time; longer ones one by one.
-_LONG_WORD = 64
+#: Spans up to this many bytes are hashed eight bytes at a time; longer ones one by one.
+_LONG_SPAN = 256
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _MASKS = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)
@@ -99,7 +99,7 @@ class Spans:
 
 def words(texts: Texts) -> Spans:
     """Every word of every text."""
-    inside = ~_SPACE[texts.data]
+    inside = ~SPACE[texts.data]
     fresh = np.ones(len(inside) + 1, dtype=bool)
     fresh[1:] = np.append(~inside, True)[: len(inside)] if len(inside) else True
     fresh[texts.offsets] = True
@@ -126,15 +126,15 @@ def hashes(texts: Texts, spans: Spans) -> np.ndarray:
     padded = np.concatenate([texts.data, np.zeros(8, np.uint8)])
     eights = np.ndarray(len(texts.data) + 1, dtype="<u8", buffer=padded, strides=(1,))
     out = mix(sizes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    live = np.flatnonzero((sizes > 0) & (sizes <= _LONG_WORD))
-    for at in range(0, _LONG_WORD, 8):
+    live = np.flatnonzero((sizes > 0) & (sizes <= _LONG_SPAN))
+    for at in range(0, _LONG_SPAN, 8):
         if at:
             live = live[sizes[live] > at]
         if not len(live):
             break
         part = eights[spans.starts[live] + at] & _MASKS[np.minimum(sizes[live] - at, 8)]
         out[live] = mix(out[live] ^ part)
-    for k in np.flatnonzero(sizes > _LONG_WORD).tolist():
+    for k in np.flatnonzero(sizes > _LONG_SPAN).tolist():
         digest = hashlib.blake2b(texts.data[spans.starts[k] : spans.ends[k]].tobytes(), digest_size=8).digest()
         out[k] = int.from_bytes(digest, "little")
     return out
@@ -150,3 +150,17 @@ def runs(values: np.ndarray, length: int) -> np.ndarray:
         out *= np.uint64(0x9E3779B97F4A7C15)
         out += values[k : k + n]
     return mix(out)
+
+
+def totals(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many ``marks`` are set between each two neighbouring ``offsets``."""
+    return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[offsets])
+
+
+def grouped_order(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal values of one owner side by side, and whether each one equals the one before it."""
+    bits = np.uint64(max(1, int(owner[-1]).bit_length() if len(owner) else 1))
+    keys = (owner.astype(np.uint64) << (np.uint64(64) - bits)) | (values >> bits)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    return order, np.concatenate([np.zeros(min(1, len(keys)), dtype=bool), keys[1:] == keys[:-1]])
