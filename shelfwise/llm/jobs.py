@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import near_duplicates, repeated_passages
+from shelfwise.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    token_counts,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +31,49 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps once passages that occur earlier are gone, as counts and a digest of the kept words."""
     kept = repeated_passages.without_repeated_passages(_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that stand in documents, changed words allowed for."""
+    return decontamination.benchmark_passages(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document, with a digest of those found by form and the list of all."""
+    found = secrets.secret_spans(_table(spark, tables_dir, "documents"))
+    formed = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    count = lambda kind: F.size(formed(kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(secrets.span_text(formed("assign", "access", "hex")), 256).alias("base_sha256"),
+        secrets.span_text(F.col("found")).alias("spans"),
+        "n_live",
+        "n_copied",
+    )
+
+
+def token_count_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document under the 32k-piece model in the folder that TOKENIZER_DIR names."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_table(spark, tables_dir, "documents"), model)
+
+
+def language_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learnt from four fifths of the labelled documents."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_id.train(docs.where(~held_out))
+    found = language_id.predict(docs, model)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text statistics and whether the quality rules keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    model = quality_rules.train(docs, _table(spark, tables_dir, "labels"))
+    return quality_rules.quality(docs, model)
