@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
+    aligned_lines,
     decontamination,
     language_id,
+    mixing,
     near_duplicates,
     quality_rules,
     repeated_passages,
+    resampling,
     secrets,
     token_counts,
 )
@@ -77,3 +80,20 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     model = quality_rules.train(docs, _table(spark, tables_dir, "labels"))
     return quality_rules.quality(docs, model)
+
+
+def aligned_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the blocks of lines that an earlier document has."""
+    return aligned_lines.without_aligned_lines(_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents an importance draw towards good quality keeps."""
+    return resampling.resampled(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document enter a mix of one and a half times the corpus."""
+    plan = mixing.mix_plan(_table(spark, tables_dir, "documents"))
+    taken = (F.col("size") * F.size("shards")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "shards")

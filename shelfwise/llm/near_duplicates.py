@@ -46,6 +46,10 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
     group has a doc_id, component_id is null and all are kept. Rows that repeat
     a doc_id are judged by their own texts. An empty table gives an empty table.
     """
+    return _groups(docs, similarity_percent).drop("text_key")
+
+
+def _groups(docs: DataFrame, similarity_percent: int) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -80,13 +84,26 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
     names = groups.groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("least_id").alias("group_id"))
     named = groups.select("node", F.coalesce("component", "node").alias("component")).join(names, "component")
     return (
-        rows.drop("buckets", "text_key")
+        rows.drop("buckets")
         .join(named.select("node", "group_id"), "node", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("group_id")).otherwise(F.col("doc_id")))
-        .select("doc_id", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
+        .select("doc_id", "text_key", "n_shingles", "component_id", F.expr("doc_id <=> component_id").alias("kept"))
     )
 
 
+def without_near_duplicates(docs: DataFrame, similarity_percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` that stay when each group of near-duplicates keeps one document, with all columns.
+
+    Rows that repeat both doc_id and text stay once.
+    """
+    kept = _groups(docs, similarity_percent).where("kept")
+    kept = kept.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    rows = rows.withColumn("row_id", F.col("row.doc_id").cast("long"))
+    rows = rows.join(kept, F.expr("text_key = key AND row_id <=> id"), "left_semi")
+    return rows.dropDuplicates(["text_key", "row_id"]).select("row.*")
+
+
 def _stars(members: DataFrame) -> DataFrame:
     """Each member of a bucket beside the bucket's two centers: its first and its last member by ``order``."""
     ranked = F.struct("order", "node")
