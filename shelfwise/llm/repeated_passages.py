@@ -4,7 +4,8 @@ A passage repeats when a window of consecutive words also starts earlier.
 Recompression gives each window one symbol that depends on the window's words
 only, so equal windows bear equal symbols. Neighbouring windows share their
 symbol and travel as one row; only windows whose symbol occurs elsewhere too
-are then compared word for word, by a hash of all their words.
+are then compared word for word, by a hash of all their words. Exact copies of
+an earlier text need no comparison: all their windows are repeats.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from shelfwise.llm.arrow import longs, map_texts
 from shelfwise.llm.words import Texts, hashes, runs, text_array, words
 
 WINDOW_WORDS = 20
-ROUNDS = 2
+#: A second round would make symbols depend on half a window, which leaves fewer to choose from and more rows.
+ROUNDS = 1
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -39,26 +41,35 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).withColumn("text_key", F.xxhash64("text"))
-    found = map_texts(docs, _symbols, _SYMBOLS).select("doc_id", "text_key", F.inline("found"))
+    )
+    docs = docs.withColumn("text_id", F.xxhash64("doc_id", "text"))
+    copies = _copies(docs)
+    found = map_texts(docs, _symbols, _SYMBOLS).select("text_id", F.inline("found"))
     shared = found.groupBy("symbol").agg(F.count("*").alias("places")).where("places > 1").select("symbol")
-    suspects = _per_text(found.join(shared, "symbol", "left_semi"), F.struct("first", "count"), "suspects")
-    windows = map_texts(_beside(docs, suspects, "inner"), _windows, _WINDOWS)
-    windows = windows.select("doc_id", "text_key", F.inline("windows"))
-    order = Window.partitionBy("content").orderBy(F.asc_nulls_last("doc_id"), "text_key", "start")
-    later = windows.withColumn("place", F.rank().over(order)).where("place > 1 OR again")
-    repeated = _per_text(later, F.col("start"), "repeated")
-    return map_texts(_beside(docs, repeated, "left"), _without, _WITHOUT)
+    suspects = _per_text(found.join(shared, "symbol", "left_semi"), "stretch", "suspects")
+    suspects = suspects.join(copies, "text_id", "left_anti")
+    windows = map_texts(docs.join(suspects, "text_id"), _windows, _WINDOWS).select("doc_id", "text_id", F.inline("windows"))
+    order = Window.partitionBy("content").orderBy(F.asc_nulls_last("doc_id"), "text_id")
+    later = windows.withColumn("place", F.rank().over(order)).where("place > 1 OR start < 0")
+    repeated = _per_text(later.select("text_id", F.expr("if(start < 0, -1 - start, start)").alias("start")), "start", "repeated")
+    repeated = repeated.union(copies.select("text_id", F.array(F.lit(_ALL))))
+    return map_texts(docs.join(repeated, "text_id", "left"), _without, _WITHOUT)
 
 
-def _per_text(rows: DataFrame, value, name: str) -> DataFrame:
-    """``value`` of all rows of one text gathered in a list, which is no longer than the text."""
-    return rows.groupBy("doc_id", "text_key").agg(F.collect_set(value).alias(name))
+#: In place of a list of window starts: every window of the text.
+_ALL = -1
 
 
-def _beside(docs: DataFrame, lists_of: DataFrame, how: str) -> DataFrame:
-    other = lists_of.withColumnsRenamed({"doc_id": "other_id", "text_key": "other_key"})
-    return docs.join(other, F.expr("text_key = other_key AND doc_id <=> other_id"), how).drop("other_id", "other_key")
+def _copies(docs: DataFrame) -> DataFrame:
+    """The texts that equal the text of an earlier document."""
+    texts = docs.select(F.xxhash64("text").alias("key"), F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_id").alias("row"))
+    firsts = texts.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("rows")).where("rows > 1")
+    return texts.join(firsts, "key").where("row.text_id <> first.text_id").select("row.text_id").distinct()
+
+
+def _per_text(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """``value`` of all rows of one text gathered in a list, which is no longer than the text."""
+    return rows.groupBy("text_id").agg(F.collect_set(value).alias(name))
 
 
 def _window_starts(owner: np.ndarray) -> np.ndarray:
@@ -71,7 +82,9 @@ def _structs(counts: np.ndarray, columns: dict[str, pa.Array]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), rows)
 
 
-_SYMBOLS = "doc_id long, text_key long, found array<struct<symbol: long, first: int, count: int>>"
+#: A stretch of windows in one number: its first window in front of ``_COUNT_BITS`` for how many there are.
+_COUNT_BITS = 31
+_SYMBOLS = "text_id long, found array<struct<symbol: long, stretch: long>>"
 
 
 def _symbols(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -90,14 +103,13 @@ def _symbols(part: pa.RecordBatch) -> pa.RecordBatch:
     lead = np.union1d(lead, bare)
     found = {
         "symbol": longs(names[lead]),
-        "first": pa.array((starts[lead] - spans.first[text[lead]]).astype(np.int32)),
-        "count": pa.array(np.diff(np.append(lead, len(starts))).astype(np.int32)),
+        "stretch": longs((starts[lead] - spans.first[text[lead]] << _COUNT_BITS) + np.diff(np.append(lead, len(starts)))),
     }
     rows = _structs(np.bincount(text[lead], minlength=len(texts)), found)
-    return pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), rows], ["doc_id", "text_key", "found"])
+    return pa.RecordBatch.from_arrays([part.column("text_id"), rows], ["text_id", "found"])
 
 
-_WINDOWS = "doc_id long, text_key long, windows array<struct<content: long, start: int, again: boolean>>"
+_WINDOWS = "doc_id long, text_id long, windows array<struct<content: long, start: int>>"
 
 
 def _stretches(first: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -107,27 +119,24 @@ def _stretches(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 
 def _windows(part: pa.RecordBatch) -> pa.RecordBatch:
-    """A hash of the words of every suspect window; ``again`` marks those already met earlier in the text."""
+    """A hash of the words of every suspect window; those met earlier in the text have -1 - start for a start."""
     texts = text_array(part.column("text"))
     spans = words(texts)
     content = runs(hashes(texts, spans), WINDOW_WORDS)
     suspects = part.column("suspects")
     text = np.repeat(np.arange(len(texts)), np.diff(suspects.offsets.to_numpy()))
-    flat = suspects.flatten()
-    first, count = (flat.field(k).to_numpy() for k in (0, 1))
+    stretch = suspects.flatten().to_numpy()
+    first, count = stretch >> _COUNT_BITS, stretch & ((1 << _COUNT_BITS) - 1)
     start = np.sort(_stretches(first + spans.first[text], count))
     text = np.searchsorted(spans.first, start, side="right") - 1
     order = np.lexsort((start, content[start], text))
     same = (np.diff(text[order]) == 0) & (content[start[order[1:]]] == content[start[order[:-1]]])
     again = np.zeros(len(start), dtype=bool)
     again[order[1:]] = same
-    found = {
-        "content": longs(content[start]),
-        "start": pa.array((start - spans.first[text]).astype(np.int32)),
-        "again": pa.array(again),
-    }
+    inside = (start - spans.first[text]).astype(np.int32)
+    found = {"content": longs(content[start]), "start": pa.array(np.where(again, -1 - inside, inside))}
     rows = _structs(np.bincount(text, minlength=len(texts)), found)
-    return pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), rows], ["doc_id", "text_key", "windows"])
+    return pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_id"), rows], ["doc_id", "text_id", "windows"])
 
 
 _WITHOUT = "doc_id long, n_words long, n_removed long, kept_text string"
@@ -138,7 +147,10 @@ def _without(part: pa.RecordBatch) -> pa.RecordBatch:
     spans = words(texts)
     repeated = part.column("repeated")
     sizes = np.diff(repeated.offsets.to_numpy()) if not repeated.null_count else repeated.value_lengths().fill_null(0).to_numpy()
-    begin = repeated.flatten().to_numpy() + spans.first[np.repeat(np.arange(len(texts)), sizes)]
+    start, text = repeated.flatten().to_numpy(), np.repeat(np.arange(len(texts)), sizes)
+    copied = text[start == _ALL]
+    count = np.maximum(spans.counts()[copied] - WINDOW_WORDS + 1, 0)
+    begin = np.concatenate([(start + spans.first[text])[start != _ALL], _stretches(spans.first[copied], count)])
     change = np.bincount(begin, minlength=len(spans.starts) + 1) - np.bincount(
         begin + WINDOW_WORDS, minlength=len(spans.starts) + 1
     )
