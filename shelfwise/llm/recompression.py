@@ -17,8 +17,7 @@ import numpy as np
 
 from shelfwise.llm.words import mix
 
-_NAME_BITS = np.uint64(20)
-_INDEX = np.uint64((1 << 20) - 1)
+_PLACE = np.uint64((1 << 20) - 1)
 
 
 @dataclass
@@ -87,25 +86,31 @@ def _name_pairs(s: Symbols, salt: np.uint64) -> Symbols:
 def window_symbols(s: Symbols, starts: np.ndarray, size: int) -> np.ndarray:
     """For each window of ``size`` words, the smallest-named symbol that depends on its words only.
 
-    The value holds the name in front and the symbol's place behind; it is 0
-    where a window holds no such symbol.
+    The result holds places among the symbols, or -1 where a window holds no
+    such symbol. Of equal names the first counts.
     """
     if not len(s.names) or not len(starts):
-        return np.zeros(len(starts), np.uint64)
+        return np.full(len(starts), -1)
     begin = np.searchsorted(s.low, starts)
     end = np.searchsorted(s.high, starts + size, side="right")
     width = end - begin
-    best = (s.names | _INDEX) ^ _INDEX | (np.arange(len(s.names), dtype=np.uint64) & _INDEX)
-    out = np.zeros(len(starts), np.uint64)
+    # The name in front and the symbol's place, cut to the same bits, behind.
+    best = (s.names | _PLACE) ^ _PLACE | (np.arange(len(s.names), dtype=np.uint64) & _PLACE)
+    out = np.full(len(starts), -1)
     reach = 1
     while reach <= size:
         here = np.flatnonzero((width >= reach) & (width < 2 * reach))
-        out[here] = np.minimum(best[begin[here]], best[end[here] - reach])
+        least = np.minimum(best[begin[here]], best[end[here] - reach]) & _PLACE
+        out[here] = begin[here] + ((least.astype(np.int64) - begin[here]) & int(_PLACE))
         best = np.minimum(best, np.append(best[reach:], best[-1:].repeat(min(reach, len(best)))))
         reach *= 2
     return out
 
 
-def name_of(value: np.ndarray) -> np.ndarray:
-    """The name part of the values of :func:`window_symbols`."""
-    return value >> _NAME_BITS
+def contents(hashes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A hash of the words from ``low`` to ``high``, equal for equal words wherever they stand."""
+    base = 0x9E3779B97F4A7C15
+    powers = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), base, np.uint64)), dtype=np.uint64)
+    inverse = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), pow(base, -1, 1 << 64), np.uint64)), dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1], dtype=np.uint64))
+    return mix((sums[high] - sums[low]) * inverse[low] + (high - low).astype(np.uint64))

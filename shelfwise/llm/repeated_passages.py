@@ -2,7 +2,8 @@
 
 A passage repeats when a window of consecutive words also starts earlier.
 Recompression gives each window one symbol that depends on the window's words
-only, so equal windows bear equal symbols. Neighbouring windows share their
+only, so equal windows bear equal symbols. A symbol is known by all the words
+that it depends on. Neighbouring windows share their
 symbol and travel as one row; only windows whose symbol occurs elsewhere too
 are then compared word for word, by a hash of all their words. Exact copies of
 an earlier text need no comparison: all their windows are repeats.
@@ -20,8 +21,8 @@ from shelfwise.llm.arrow import longs, map_texts
 from shelfwise.llm.words import Texts, hashes, runs, text_array, words
 
 WINDOW_WORDS = 20
-#: A second round would make symbols depend on half a window, which leaves fewer to choose from and more rows.
-ROUNDS = 1
+#: After two rounds a symbol depends on about ten words: few windows lack one, and few unlike passages share one.
+ROUNDS = 2
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -93,16 +94,17 @@ def _symbols(part: pa.RecordBatch) -> pa.RecordBatch:
     spans = words(texts)
     hashed, owner = hashes(texts, spans), spans.owner()
     starts = _window_starts(owner)
-    values = recompression.window_symbols(recompression.recompress(hashed, owner, ROUNDS), starts, WINDOW_WORDS)
-    names = recompression.name_of(values)
-    bare = np.flatnonzero(values == 0)
-    values[bare] = runs(hashed, WINDOW_WORDS)[starts[bare]]
-    names[bare] = recompression.name_of(values[bare])
+    symbols = recompression.recompress(hashed, owner, ROUNDS)
+    place = recompression.window_symbols(symbols, starts, WINDOW_WORDS)
+    bare = place < 0
+    # Neighbouring windows with one symbol form a stretch; a window without any stands alone.
+    lead = np.flatnonzero((np.diff(place, prepend=-2) != 0) | bare)
+    low = np.where(bare, starts, symbols.low[place])[lead]
+    high = np.where(bare, starts + WINDOW_WORDS, symbols.high[place])[lead]
+    names = recompression.contents(hashed, low, high)
     text = owner[starts]
-    lead = np.flatnonzero(np.diff(values, prepend=~values[:1]).astype(bool) | np.diff(text, prepend=-1).astype(bool))
-    lead = np.union1d(lead, bare)
     found = {
-        "symbol": longs(names[lead]),
+        "symbol": longs(names),
         "stretch": longs((starts[lead] - spans.first[text[lead]] << _COUNT_BITS) + np.diff(np.append(lead, len(starts)))),
     }
     rows = _structs(np.bincount(text[lead], minlength=len(texts)), found)
