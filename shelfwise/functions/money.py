@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal places kept for a unit price, and the type used for one price and
-# for sums of prices. decimal(28, 6) sums into decimal(38, 6): 32 integer digits.
+# Decimal places kept for a unit price, and the type of one price and of sums
+# of prices: 32 integer digits.
 PRICE_SCALE = 6
-PRICE_TYPE = "decimal(28,6)"
+PRICE_TYPE = "decimal(38,6)"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,12 +26,11 @@ def _col(c: str | Column) -> Column:
 def unit_price(price: str | Column = "price") -> Column:
     """The price rounded half-up to six decimals as an exact decimal.
 
-    NaN and NULL become NULL. A value too large for the decimal type also
-    becomes NULL rather than failing the job.
+    NaN and NULL become NULL. A price that the decimal type cannot hold, such as
+    infinity, fails the job: leaving it out would falsify sums without notice.
     """
     p = _col(price)
-    exact = F.round(p.try_cast("decimal(38,12)"), PRICE_SCALE).try_cast(PRICE_TYPE)
-    return F.when(~F.isnan(p), exact)
+    return F.when(~F.isnan(p), F.round(p, PRICE_SCALE).cast(PRICE_TYPE))
 
 
 def money(amount: str | Column, places: int = 2) -> Column:

@@ -2,8 +2,8 @@
 
 A table folder holds ``purchases.parquet``, ``stock.parquet``,
 ``purchase_files.parquet`` and ``stock_files.parquet``. Every job reads what it
-needs from there and returns a lazy DataFrame; nothing is collected. Jobs that
-write tables (loads, merges, reports) write under the session's
+needs from there and returns a DataFrame. Most jobs are lazy; jobs that write
+tables (loads, merges, reports) or iterate run Spark jobs at once and write under the session's
 ``spark.checkpoint.dir``, the folder a cluster shares between executors.
 """
 
@@ -22,7 +22,7 @@ from shelfwise.operators import (
     stock,
     timeline,
 )
-from shelfwise.plans import ingest, report, upsert
+from shelfwise.plans import ingest, report, stock_merge, upsert
 from shelfwise.plans.lineage import fresh_location
 from shelfwise.sources import purchase_files, stock_files
 from shelfwise.sources.tables import load_table, read_purchases, read_stock
@@ -36,6 +36,11 @@ def _s(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stock(spark, tables_dir)
 
 
+def _written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table just written to ``path``, with the columns of ``like`` in order."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 # The eleven retail analyses, DataFrame form.
 
 
@@ -306,8 +311,10 @@ def duplicate_purchase_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases with codes standardized, NaN prices as NULL, lon_valid and area added."""
-    return quality.standardize_purchases(_p(spark, tables_dir))
+    """Write purchases with codes standardized, lon_valid and area added, by file date; return what was written."""
+    path = fresh_location(spark, "standardized_purchases")
+    quality.write_standardized(_p(spark, tables_dir), path)
+    return _written(spark, path, quality.standardize_purchases(_p(spark, tables_dir)))
 
 
 def stock_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,7 +370,7 @@ def purchase_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def merge_stock_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per validly reported product: its latest quantity and that file's date (as_of)."""
-    return stock_files.current_stock(_sf(spark, tables_dir))
+    return stock_merge.apply_stock_files(_sf(spark, tables_dir), fresh_location(spark, "current_stock"))
 
 
 def quarantine_stock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,7 +380,9 @@ def quarantine_stock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product and file date: the reported level, the previous reported level and the change."""
-    return stock_files.stock_level_history(_sf(spark, tables_dir))
+    path = fresh_location(spark, "stock_level_history")
+    stock_files.write_stock_level_history(_sf(spark, tables_dir), path)
+    return _written(spark, path, stock_files.stock_level_history(_sf(spark, tables_dir)))
 
 
 def stock_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

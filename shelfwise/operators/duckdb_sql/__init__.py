@@ -16,7 +16,7 @@ _HERE = Path(__file__).parent
 FRAGMENTS = {
     # price rounded half-up to 6 decimals, exact; NaN and NULL become NULL
     "price6": "(CASE WHEN isnan(price) THEN NULL "
-    "ELSE CAST(round(CAST(price AS DECIMAL(38,12)), 6) AS DECIMAL(28,6)) END)",
+    "ELSE CAST(price AS DECIMAL(38,6)) END)",
     # longitude band of location.lon
     "area": "(CASE WHEN location.lon IS NULL OR isnan(location.lon) THEN 'Area6' "
     "WHEN location.lon >= -180 AND location.lon < -108 THEN 'Area1' "

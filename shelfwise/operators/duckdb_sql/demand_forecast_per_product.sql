@@ -2,7 +2,7 @@ WITH t AS (
   SELECT product_id, {day} AS day FROM purchases WHERE purchased_at IS NOT NULL AND product_id IS NOT NULL
 ),
 u AS (
-  SELECT product_id, count(*) AS n FROM t WHERE day > (SELECT max(day) FROM t) - 28 GROUP BY product_id
+  SELECT product_id, count(*) FILTER (WHERE day > (SELECT max(day) FROM t) - 28) AS n FROM t GROUP BY product_id
 ),
 h AS (SELECT product_id, sum(CAST(quantity AS BIGINT)) AS quantity_held FROM stock GROUP BY product_id),
 j AS (

@@ -29,8 +29,8 @@ def demand_forecast_per_product(p: DataFrame, s: DataFrame) -> DataFrame:
     timed = p.filter(F.col("purchased_at").isNotNull() & F.col("product_id").isNotNull())
     timed = timed.select("product_id", utc_date().alias("day"))
     last_day = timed.select(F.max("day")).scalar()
-    recent = timed.filter(F.col("day") > F.date_sub(last_day, WINDOW_DAYS))
-    units = recent.groupBy("product_id").agg(F.count(F.lit(1)).alias("units_last_28d"))
+    recent = F.col("day") > F.date_sub(last_day, WINDOW_DAYS)
+    units = timed.groupBy("product_id").agg(F.count_if(recent).alias("units_last_28d"))
     held = s.groupBy(F.col("product_id").cast("long").alias("product_id")).agg(
         F.sum(F.col("quantity").cast("long")).alias("quantity_held")
     )

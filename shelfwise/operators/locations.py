@@ -115,7 +115,9 @@ def location_clusters(p: DataFrame, k: int = 5, max_iterations: int = 300) -> Da
     while len(centers) < k:
         centers.append(farthest(centers))
 
-    for _ in range(max_iterations):
+    for step in range(max_iterations + 1):
+        if step == max_iterations:
+            raise RuntimeError(f"the cluster centers still move after {max_iterations} iterations")
         stats = (
             points.groupBy(_nearest(centers).alias("cluster_id"))
             .agg(
@@ -133,7 +135,7 @@ def location_clusters(p: DataFrame, k: int = 5, max_iterations: int = 300) -> Da
             abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(updated, centers)
         )
         centers = updated
-        if moved <= 1e-12 and len(by_id) == k:
+        if moved <= 1e-9 and len(by_id) == k:
             break
 
     assigned = points.withColumn("cluster_id", _nearest(centers))

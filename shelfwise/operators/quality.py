@@ -140,4 +140,4 @@ def standardize_purchases(p: DataFrame) -> DataFrame:
 
 def write_standardized(p: DataFrame, path: str) -> None:
     """Write the standardized purchases as Parquet partitioned by file_date, replacing ``path``."""
-    standardize_purchases(p).write.mode("overwrite").partitionBy("file_date").parquet(path)
+    standardize_purchases(p).hint("rebalance", "file_date").write.mode("overwrite").partitionBy("file_date").parquet(path)

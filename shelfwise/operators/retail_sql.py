@@ -16,7 +16,7 @@ from shelfwise.functions.geo import AREA_BANDS, OTHER_AREA
 # A price rounded half-up to 6 decimals as an exact decimal; NaN and NULL are NULL.
 UNIT_PRICE_SQL = (
     "CASE WHEN isnan(price) THEN NULL "
-    "ELSE try_cast(round(try_cast(price AS DECIMAL(38,12)), 6) AS DECIMAL(28,6)) END"
+    "ELSE CAST(round(price, 6) AS DECIMAL(38,6)) END"
 )
 
 

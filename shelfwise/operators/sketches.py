@@ -1,58 +1,47 @@
 """Approximate answers in bounded memory, samples and previews.
 
-- Distinct counts default to an exact count of distinct (group, product)
-  pairs, which Spark plans as a two-phase aggregation that drops repeated
-  pairs before the shuffle. Spark's HyperLogLog++ sketch has no sparse mode,
-  so two products landing in one register make a group of six count as five,
-  outside a 5% bound; the sketch stays available with ``method="sketch"``
-  for very large groups where only memory matters.
+- Distinct counts use HyperLogLog sketches with 2^14 registers, exact for small
+  groups and within about 1% for large ones. Tasks exchange sketches, not pairs
+  of group and product.
 - Quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
   an accuracy of 10,000 bounds the rank error by 0.01% of the group.
-- Heavy hitters use Misra-Gries summaries: every task keeps at most k
-  counters, the summaries are added up, and each estimate undercounts by at
-  most N/(k+1). No product's rows ever meet in one place, so a product with a
-  tenth of all sales costs the same as any other.
+- Heavy hitters use a frequent-items sketch of fixed size in every task. No
+  product's rows ever meet in one place, so a product with a tenth of all sales
+  costs the same as any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import unit_price
-from shelfwise.operators.retail import row_count, with_area
+from shelfwise.operators.retail import with_area
 
 
 def _units():
     return F.count(F.lit(1))
 
 
-def _distinct_products(method: str, rsd: float):
-    if method == "sketch":
-        return F.approx_count_distinct("product_id", rsd)
-    return F.count_distinct("product_id")
+def _distinct_products():
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", 14)), F.lit(0))
 
 
-def approx_distinct_products_per_area(
-    p: DataFrame, method: str = "exact", rsd: float = 0.01
-) -> DataFrame:
+def approx_distinct_products_per_area(p: DataFrame) -> DataFrame:
     """Per area: exact units and the number of distinct non-NULL products."""
     return with_area(p).groupBy("area").agg(
         _units().alias("units"),
-        _distinct_products(method, rsd).cast("double").alias("distinct_products_estimate"),
+        _distinct_products().cast("double").alias("distinct_products_estimate"),
     )
 
 
-def approx_distinct_products_per_shop(
-    p: DataFrame, method: str = "exact", rsd: float = 0.01
-) -> DataFrame:
+def approx_distinct_products_per_shop(p: DataFrame) -> DataFrame:
     """Per shop: exact units and the number of distinct non-NULL products sold."""
     return p.groupBy("shop_id").agg(
         _units().alias("units"),
-        _distinct_products(method, rsd).cast("double").alias("distinct_products_estimate"),
+        _distinct_products().cast("double").alias("distinct_products_estimate"),
     )
 
 
@@ -66,49 +55,30 @@ def approx_price_quantiles_by_item_type(p: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary of product_id with at most k counters."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        null_key = "__null__"
-        for batch in batches:
-            keys = batch["product_id"].astype("object").where(batch["product_id"].notna(), null_key)
-            counts = keys.value_counts()
-            merged = counters.add(counts, fill_value=0)
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            counters = merged.astype("int64")
-        ids = [None if key == null_key else int(key) for key in counters.index]
-        yield pd.DataFrame({"product_id": pd.array(ids, dtype="Int64"), "count": counters.values})
-
-    return summarize
-
-
-def approx_top_products(p: DataFrame, support: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_top_products(p: DataFrame, support: float = 0.01) -> DataFrame:
     """Products with at least ``support`` of all units, with estimated unit counts.
 
-    Each task summarizes its rows with k Misra-Gries counters; the summaries
-    are summed per product. An estimate is never above the true count and at
-    most N/(k+1) below it, so with k = 2000 every product at 1% or more is
-    reported (its estimate is at least 0.95%) and none under 0.5% is, and the
-    threshold sits halfway between the two.
+    Spark's heavy-hitter sketch tracks 100 items for each one that can reach the
+    support, so estimates stray by about a hundredth of it; the limit lies at
+    three quarters of the support, so every product due is reported.
     """
-    summaries = p.select("product_id").mapInPandas(_misra_gries(k), "product_id long, count long")
-    totals = summaries.groupBy("product_id").agg(F.sum("count").alias("units_estimate"))
-    threshold = row_count(p) * F.lit(support * 0.75)
-    return totals.filter(F.col("units_estimate") >= threshold).select(
-        "product_id", F.col("units_estimate").cast("double").alias("units_estimate")
+    due = math.ceil(1 / (0.75 * support))
+    tracked = 100 * due
+    found = p.agg(F.expr(f"approx_top_k(product_id, {due}, {tracked})").alias("top"), _units().alias("all_units"))
+    found = found.select("all_units", F.inline("top"))
+    return found.where(F.col("count") >= F.col("all_units") * F.lit(0.75 * support)).select(
+        F.col("item").alias("product_id"), F.col("count").cast("double").alias("units_estimate")
     )
 
 
 def sample_purchases(p: DataFrame, fraction: float = 0.01, seed: int = 20260301) -> DataFrame:
     """A Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    The same seed over the same input gives the same rows.
+    The choice hangs on the row's file and its place there, so the same seed
+    gives the same rows however Spark splits the files. ``p`` must come from files.
     """
-    return p.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return p.where(F.pmod(place, F.lit(1 << 52)) < int(fraction * (1 << 52)))
 
 
 def preview_purchases(p: DataFrame, n: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load raw purchase files into the purchases table, exactly once per file.
+"""Load raw purchase files into the purchases table, each line exactly once.
 
 The table is Parquet partitioned by file_date, so later jobs that read a
 date range prune whole folders. Corrupt lines are still loaded (each is a
@@ -29,22 +29,24 @@ def _paths(target: str) -> dict[str, str]:
 
 
 def load_purchase_files(files: DataFrame, target: str) -> DataFrame:
-    """Load every file of ``files`` not loaded into ``target`` before; return the whole table.
+    """Load every line of ``files`` not loaded into ``target`` before; return the whole table.
 
-    A file is identified by its name: a re-delivered file, in this batch or a
-    later one, adds nothing. Lines are parsed with a declared set of fields,
+    A line is identified by its file's name and its number: a re-delivered file,
+    in this batch or a later one, adds nothing, and a file that arrives in parts
+    is loaded part by part. Lines are parsed with a declared set of fields,
     never by inferring a schema.
     """
     spark = files.sparkSession
     paths = _paths(target)
     ledger = read_or_empty(spark, paths["ledger"], LEDGER_SCHEMA)
-    new = files.join(ledger.select("file_name").distinct(), "file_name", "left_anti")
+    known = loaded_purchases(spark, target).select("file_name", "line_no")
+    new = files.join(known, ["file_name", "line_no"], "left_anti")
     if not new.isEmpty():
         batch = new_batch_id()
         parsed = cut_lineage(parse_lines(new).withColumn("batch_id", F.lit(batch)))
-        parsed.select(*PARSED_COLUMNS, "batch_id").write.mode("append").partitionBy("file_date").parquet(
-            paths["purchases"]
-        )
+        # Rebalancing gathers a date's rows in few files and still splits a large date.
+        rows = parsed.select(*PARSED_COLUMNS, "batch_id").hint("rebalance", "file_date")
+        rows.write.mode("append").partitionBy("file_date").parquet(paths["purchases"])
         parsed.filter(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "line", "reason", "batch_id"
         ).write.mode("append").parquet(paths["quarantine"])

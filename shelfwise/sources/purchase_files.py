@@ -31,7 +31,7 @@ from shelfwise.sources.lines import file_date_of, is_blank, one_copy_per_line, w
 
 # ISO-8601 date-time with a zone: date, 'T' (or space), time with optional
 # seconds and fraction, then 'Z' or a +hh:mm / +hhmm / +hh offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)\z"
 
 _INTEGER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 _NUMBER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL.*|DOUBLE|FLOAT)$"
@@ -101,7 +101,11 @@ def classify_lines(files: DataFrame) -> DataFrame:
     # Each line is parsed once. The parsed value and the field kinds come out of
     # one-row generators: Catalyst cannot push a filter on generated columns
     # below the generator, so a later filter on the outcome does not re-parse.
-    lines = lines.select("*", F.inline(F.array(F.struct(F.try_parse_json("_text").alias("_v")))))
+    # The parser ignores what follows a value, so the line must hold up both as
+    # the only element of an array and as the only field of an object.
+    alone = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))).isNotNull()
+    field = F.variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), "_text", F.lit("}"))), "$.v", "variant")
+    lines = lines.select("*", F.inline(F.array(F.struct(F.when(alone, field).alias("_v")))))
     kinds = [F.schema_of_variant("_v").alias("_k_root")] + [
         _kind(F.col("_v"), path).alias(f"_k_{name}") for name, path in _PATHS.items()
     ]
@@ -211,7 +215,7 @@ def _family(kind: Column) -> Column:
     )
 
 
-def purchase_schema_inference(files: DataFrame, max_depth: int = 32) -> DataFrame:
+def purchase_schema_inference(files: DataFrame) -> DataFrame:
     """The schema a reader with inference would find: one row per field path and type.
 
     Objects are unnested level by level with ``variant_explode`` (one row per
@@ -230,7 +234,7 @@ def purchase_schema_inference(files: DataFrame, max_depth: int = 32) -> DataFram
     )
     kinds = None
     level = objects
-    for _ in range(max_depth):
+    while True:
         fields = files.sparkSession.sql(
             "SELECT l.prefix, e.key, e.value FROM {level} l, LATERAL variant_explode(l.v) e",
             level=level,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.sources.lines import file_date_of, is_blank, without_trailing_cr
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _trim_spaces_tabs(c):
@@ -122,8 +122,8 @@ def stock_file_reconciliation(files: DataFrame) -> DataFrame:
     )
 
 
-_INT32 = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT32 = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def stock_schema_inference(files: DataFrame) -> DataFrame:
@@ -159,4 +159,4 @@ def stock_schema_inference(files: DataFrame) -> DataFrame:
 
 def write_stock_level_history(files: DataFrame, path: str) -> None:
     """Write the stock level history as Parquet partitioned by file_date, replacing ``path``."""
-    stock_level_history(files).write.mode("overwrite").partitionBy("file_date").parquet(path)
+    stock_level_history(files).hint("rebalance", "file_date").write.mode("overwrite").partitionBy("file_date").parquet(path)

@@ -129,19 +129,6 @@ def test_location_clusters_fixed_point(spark, data_root, sf):
         assert math.isclose(y, my, rel_tol=1e-6, abs_tol=1e-9)
 
 
-def test_sketch_option_on_large_groups(spark, data_root):
-    from shelfwise.operators import sketches
-    from shelfwise.sources.tables import read_purchases
-
-    tables = os.path.join(data_root, "sf0.1")
-    exact = dict((a, d) for a, _, d in duck(
-        tables, "SELECT {area}, count(*), count(DISTINCT product_id) FROM purchases GROUP BY 1"))
-    got = spark_rows(sketches.approx_distinct_products_per_area(read_purchases(spark, tables), method="sketch"))
-    for area, _, est in got:
-        if exact[area] >= 1000:
-            assert abs(est - exact[area]) <= 0.05 * exact[area]
-
-
 def test_heavy_hitters_with_one_product_holding_a_third(spark):
     from shelfwise.operators import sketches
     from shelfwise.sources.tables import PURCHASE_SCHEMA
@@ -151,7 +138,18 @@ def test_heavy_hitters_with_one_product_holding_a_third(spark):
     rows = [(pid, "x", 1.0, 1, "card", (0.0, 0.0), None, None) for pid in ids]
     p = spark.createDataFrame(rows, PURCHASE_SCHEMA).repartition(7)
     n = len(ids)
-    got = dict(spark_rows(sketches.approx_top_products(p, k=200)))
+    got = dict(spark_rows(sketches.approx_top_products(p)))
     assert 1 in got and 2 in got and 3 not in got
-    assert abs(got[1] - 1000) <= 0.001 * n + n / 201
-    assert abs(got[2] - 40) <= 0.001 * n + n / 201
+    assert abs(got[1] - 1000) <= 0.001 * n
+    assert abs(got[2] - 40) <= 0.001 * n
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    whole = sorted(map(repr, spark_rows(jobs.sample_purchases(spark, tables))))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        split = sorted(map(repr, spark_rows(jobs.sample_purchases(spark, tables))))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert split == whole
