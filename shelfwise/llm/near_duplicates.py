@@ -2,7 +2,7 @@
 
 Texts with the same shingles form one class, and only the classes go on. A
 signature's slots are hashed into buckets; every bucket links its members to
-two of them, its centers, so a bucket's candidates grow with its members and
+one or two of them, its centers, so a bucket's candidates grow with its members and
 never with their pairs. Candidates are confirmed on the full shingle sets. Where a
 bucket also held dissimilar classes, two similar members may both have been
 compared with a stranger only: the members of such buckets get a second round
@@ -60,23 +60,23 @@ def _groups(docs: DataFrame, similarity_percent: int) -> DataFrame:
     leads = cut_lineage(
         rows.where("n_shingles > 0")
         .groupBy("node")
-        .agg(F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_key", "buckets")).alias("lead"))
+        .agg(F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("size"), F.min(F.struct("doc_id", "text_key", "buckets")).alias("lead"))
     )
-    members = leads.select("node", F.col("least_id").alias("order"), F.explode("lead.buckets").alias("bucket"))
-    stars = cut_lineage(_stars(members))
+    members = leads.select("node", "size", F.col("least_id").alias("order"), F.explode("lead.buckets").alias("bucket"))
+    stars = cut_lineage(_stars(members, similarity_percent, "first"))
 
     wanted = stars.select("node").union(stars.select("center")).distinct().join(leads, "node")
     wanted = wanted.select("node", F.col("lead.doc_id").alias("lead_id"), F.col("lead.text_key").alias("lead_key"))
     read = docs.join(wanted, F.expr("text_key = lead_key AND doc_id <=> lead_id")).dropDuplicates(["lead_key", "lead_id"])
     sets = _stored(spark, map_texts(read.select("node", "text"), _full_sets, _FULL_SETS), "shingle-sets")
 
-    first = cut_lineage(_confirmed(stars.select("node", "center").distinct(), sets, similarity_percent))
-    strange = stars.join(first.where("NOT similar"), ["node", "center"]).select("bucket").distinct()
+    first = cut_lineage(_confirmed(_pairs(stars), sets, similarity_percent))
+    strange = stars.join(first.where("similar"), ["node", "center"], "left_anti").select("bucket").distinct()
     mixed = stars.join(strange, "bucket")
     mixed = mixed.select("node").union(mixed.select("center")).distinct()
-    finer = sets.join(mixed, "node").mapInArrow(_narrow_buckets, _NARROW).select("node", F.explode("buckets").alias("bucket"))
+    finer = sets.join(mixed, "node").mapInArrow(_narrow_buckets, _NARROW).select("node", "size", F.explode("buckets").alias("bucket"))
     finer = finer.withColumn("order", F.xxhash64("node", "bucket"))
-    again = _stars(finer).select("node", "center").distinct().join(first, ["node", "center"], "left_anti")
+    again = _pairs(_stars(finer, similarity_percent, "first", "last")).join(first, ["node", "center"], "left_anti")
     second = _confirmed(again, sets, similarity_percent)
 
     links = first.union(second).where("similar").select(F.col("node").alias("a"), F.col("center").alias("b"))
@@ -104,14 +104,28 @@ def without_near_duplicates(docs: DataFrame, similarity_percent: int = 75) -> Da
     return rows.dropDuplicates(["text_key", "row_id"]).select("row.*")
 
 
-def _stars(members: DataFrame) -> DataFrame:
-    """Each member of a bucket beside the bucket's two centers: its first and its last member by ``order``."""
-    ranked = F.struct("order", "node")
+def _stars(members: DataFrame, percent: int, *ends: str) -> DataFrame:
+    """Each member of a bucket beside the bucket's centers: its ``ends`` (first, last) by ``order``.
+
+    The smaller node of a pair stands first. ``possible`` tells whether the sizes of the two sets leave room for the similarity.
+    """
+    ranked = F.struct("order", "node", "size")
     centers = members.groupBy("bucket").agg(
         F.min(ranked).alias("first"), F.max(ranked).alias("last"), F.count("*").alias("size")
     )
-    centers = centers.where("size > 1").select("bucket", F.explode(F.array("first.node", "last.node")).alias("center"))
-    return members.join(centers, "bucket").where("node <> center").select("bucket", "node", "center")
+    centers = centers.where("size > 1").select("bucket", F.explode(F.array(*ends)).alias("c"))
+    possible = 100 * F.least("size", "c.size") >= percent * F.greatest("size", "c.size")
+    return members.join(centers, "bucket").where("node <> c.node").select(
+        "bucket",
+        F.least("node", "c.node").alias("node"),
+        F.greatest("node", "c.node").alias("center"),
+        possible.alias("possible"),
+    )
+
+
+def _pairs(stars: DataFrame) -> DataFrame:
+    """The pairs worth a comparison, each once."""
+    return stars.where("possible").select("node", "center").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,7 +171,7 @@ def _full_sets(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([part.column("node"), lists(shingles, first)], ["node", "shingles"])
 
 
-_NARROW = "node long, buckets array<long>"
+_NARROW = "node long, size long, buckets array<long>"
 
 
 def _narrow_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,4 +183,5 @@ def _narrow_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             shingles = column.values.to_numpy()[first[0] : first[-1]].view(np.uint64)
             buckets = minhash.bucket_keys(minhash.signatures(shingles, first - first[0], SLOTS), *ROUNDS[1])
             each = np.arange(part.num_rows + 1) * ROUNDS[1][1]
-            yield pa.RecordBatch.from_arrays([part.column("node"), lists(buckets.reshape(-1), each)], ["node", "buckets"])
+            columns = [part.column("node"), longs(np.diff(first)), lists(buckets.reshape(-1), each)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "size", "buckets"])
