@@ -475,9 +475,9 @@ def retail_report_from_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_product_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every file date's purchases into a new per-product totals table; return the totals."""
+    """Merge purchases into a new per-product totals table, one file date after the other; return the totals."""
     target = fresh_location(spark, "product_totals")
-    upsert.merge_file_dates(_p(spark, tables_dir), target)
+    upsert.merge_one_date_at_a_time(_p(spark, tables_dir), target)
     return upsert.product_totals(spark, target)
 
 

@@ -107,7 +107,7 @@ def top_products_by_revenue(p: DataFrame, n: int = 10) -> DataFrame:
 def item_type_revenue_share(p: DataFrame) -> DataFrame:
     """Each exact item_type's revenue and its exact share of all revenue."""
     g = p.groupBy("item_type").agg(revenue().alias("_rev"))
-    total = p.select(revenue()).scalar()
+    total = g.agg(F.sum("_rev")).scalar()
     return g.select(
         "item_type",
         money("_rev").alias("revenue"),
@@ -208,12 +208,13 @@ def products_above_item_type_average(p: DataFrame) -> DataFrame:
     """
     combos = (
         p.select("item_type", "product_id", unit_price().alias("price"))
+        .filter(F.col("price").isNotNull())
         .groupBy("item_type", "product_id", "price")
         .agg(_units().alias("_c"))
     )
     means = combos.groupBy(F.col("item_type").alias("_type")).agg(
         F.sum(F.col("price") * F.col("_c")).alias("_sum"),
-        F.sum(F.when(F.col("price").isNotNull(), F.col("_c"))).alias("_n"),
+        F.sum("_c").alias("_n"),
     )
     joined = combos.join(means, combos["item_type"].eqNullSafe(means["_type"]), "inner")
     above = joined.filter(F.col("price") * F.col("_n") > F.col("_sum"))

@@ -84,16 +84,17 @@ def _quality_checks() -> list[tuple[str, F.Column]]:
 def purchase_quality_report(p: DataFrame) -> DataFrame:
     """One row per check: failing rows and their share of all rows.
 
-    All checks but the repeated-row count come from one pass over the table;
-    repeated rows (rows minus distinct rows) need one distinct aggregation.
+    Equal rows are grouped once; each check then counts a group as often as its
+    row occurs, so one pass over the table serves all checks.
     """
     checks = _quality_checks()
-    counts = p.agg(
-        _units().alias("_rows"),
-        *[F.count(F.when(cond, 1)).alias(name) for name, cond in checks],
+    groups = p.groupBy(*p.columns).agg(_units().alias("_copies"))
+    copies = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0))
+    counts = groups.agg(
+        copies(F.lit(True)).alias("_rows"),
+        (copies(F.lit(True)) - _units()).alias("repeated_row"),
+        *[copies(cond).alias(name) for name, cond in checks],
     )
-    distinct_rows = p.distinct().select(_units()).scalar()
-    counts = counts.withColumn("repeated_row", F.col("_rows") - distinct_rows)
     names = [name for name, _ in checks] + ["repeated_row"]
     stacked = counts.select(
         "_rows",

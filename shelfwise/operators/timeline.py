@@ -77,22 +77,17 @@ def weekly_top_products(p: DataFrame, n: int = 10) -> DataFrame:
 def weekly_revenue_growth_by_item_type(p: DataFrame) -> DataFrame:
     """Each item type's weekly revenue against the week before, as a percentage change.
 
-    The previous week is matched by date (seven days earlier), not by position,
+    The week before in the data counts only when it starts seven days earlier,
     so a week without sales breaks the chain instead of comparing non-adjacent
     weeks.
     """
     g = _timed(p).groupBy("item_type", week_start().alias("week_start")).agg(
         money(revenue()).alias("revenue")
     )
-    prev = g.select(
-        F.col("item_type").alias("_type"),
-        F.date_add("week_start", 7).alias("_week"),
-        F.col("revenue").alias("previous_revenue"),
-    )
-    joined = g.join(
-        prev,
-        g["item_type"].eqNullSafe(prev["_type"]) & (g["week_start"] == prev["_week"]),
-        "left",
+    last = F.lag(F.struct("week_start", "revenue")).over(Window.partitionBy("item_type").orderBy("week_start"))
+    joined = g.withColumn("_last", last).withColumn(
+        "previous_revenue",
+        F.when(F.col("_last.week_start") == F.date_sub("week_start", 7), F.col("_last.revenue")),
     )
     change = (F.col("revenue") - F.col("previous_revenue")).cast("decimal(38,2)")
     growth = percent(change, F.col("previous_revenue").cast("decimal(38,2)"))

@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.plans.lineage import cut_lineage
 from shelfwise.plans.tables import commit, new_batch_id, next_seq, read_or_empty
 from shelfwise.sources.purchase_files import PARSED_COLUMNS, parse_lines
 
@@ -41,16 +40,18 @@ def load_purchase_files(files: DataFrame, target: str) -> DataFrame:
     ledger = read_or_empty(spark, paths["ledger"], LEDGER_SCHEMA)
     known = loaded_purchases(spark, target).select("file_name", "line_no")
     new = files.join(known, ["file_name", "line_no"], "left_anti")
-    if not new.isEmpty():
-        batch = new_batch_id()
-        parsed = cut_lineage(parse_lines(new).withColumn("batch_id", F.lit(batch)))
-        # Rebalancing gathers a date's rows in few files and still splits a large date.
-        rows = parsed.select(*PARSED_COLUMNS, "batch_id").hint("rebalance", "file_date")
-        rows.write.mode("append").partitionBy("file_date").parquet(paths["purchases"])
-        parsed.filter(F.col("reason").isNotNull()).select(
+    batch = new_batch_id()
+    corrupt_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    rows = parse_lines(new).select(*PARSED_COLUMNS, "reason", corrupt_line, F.lit(batch).alias("batch_id"))
+    # Rebalancing gathers a date's rows in few files and still splits a large date.
+    rows.hint("rebalance", "file_date").write.mode("append").partitionBy("file_date").parquet(paths["purchases"])
+    # The lines are parsed once; what follows reads the rows just written.
+    written = _purchases(spark, target).filter(F.col("batch_id") == batch)
+    if not written.isEmpty():
+        written.filter(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "line", "reason", "batch_id"
         ).write.mode("append").parquet(paths["quarantine"])
-        commit(spark, paths["ledger"], new.select("file_name").distinct(), batch, next_seq(ledger))
+        commit(spark, paths["ledger"], written.select("file_name").distinct(), batch, next_seq(ledger))
     return loaded_purchases(spark, target)
 
 
@@ -59,17 +60,19 @@ def _committed(spark, target: str) -> DataFrame:
     return ledger.select("batch_id").distinct()
 
 
-def loaded_purchases(spark, target: str) -> DataFrame:
-    """The committed rows of the purchases table in ``target``."""
-    path = _paths(target)["purchases"]
-    table = read_or_empty(
+def _purchases(spark, target: str) -> DataFrame:
+    return read_or_empty(
         spark,
-        path,
+        _paths(target)["purchases"],
         "file_name string, line_no long, product_id long, item_type string, price double, shop_id long, "
         "payment_type string, location struct<lat: double, lon: double>, purchased_at timestamp, "
-        "corrupt boolean, batch_id string, file_date date",
+        "corrupt boolean, reason string, line string, batch_id string, file_date date",
     )
-    return table.join(_committed(spark, target), "batch_id", "left_semi").select(*PARSED_COLUMNS)
+
+
+def loaded_purchases(spark, target: str) -> DataFrame:
+    """The committed rows of the purchases table in ``target``."""
+    return _purchases(spark, target).join(_committed(spark, target), "batch_id", "left_semi").select(*PARSED_COLUMNS)
 
 
 def quarantine(spark, target: str) -> DataFrame:

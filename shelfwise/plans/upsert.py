@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import money, revenue
-from shelfwise.plans.tables import commit, new_batch_id, next_seq, read_or_empty
+from shelfwise.plans.tables import commit, new_batch_id, read_or_empty
 
 LEDGER_SCHEMA = "file_date date, batch_id string, seq long"
 STATE_SCHEMA = (
@@ -29,57 +29,73 @@ def _paths(target: str) -> dict[str, str]:
     return {"versions": os.path.join(target, "totals"), "ledger": os.path.join(target, "_merged_dates")}
 
 
-def _state(spark, target: str) -> DataFrame:
+def _newest(spark, target: str) -> tuple[str | None, int]:
+    """The batch and sequence number of the last commit (None and 0 before the first)."""
     ledger = read_or_empty(spark, _paths(target)["ledger"], LEDGER_SCHEMA)
-    top = ledger.orderBy(F.desc("seq")).select("batch_id").first()
-    if top is None:
+    top = ledger.orderBy(F.desc("seq")).select("batch_id", "seq").first()
+    return (None, 0) if top is None else (top["batch_id"], top["seq"])
+
+
+def _version(spark, target: str, batch: str | None) -> DataFrame:
+    if batch is None:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(_paths(target)["versions"], top["batch_id"]))
+    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(_paths(target)["versions"], batch))
 
 
-def merge_file_dates(p: DataFrame, target: str, dates: list | None = None) -> None:
-    """Merge the purchases of pending file dates (or only ``dates``) into the totals."""
-    spark = p.sparkSession
-    paths = _paths(target)
-    ledger = read_or_empty(spark, paths["ledger"], LEDGER_SCHEMA)
-    pending = p.select("file_date").distinct().join(ledger.select("file_date"), "file_date", "left_anti")
-    if dates is not None:
-        pending = pending.filter(F.col("file_date").isin(dates))
-    if pending.isEmpty():
-        return
+def _pending(p: DataFrame, target: str) -> DataFrame:
+    ledger = read_or_empty(p.sparkSession, _paths(target)["ledger"], LEDGER_SCHEMA)
+    return p.select("file_date").distinct().join(ledger.select("file_date"), "file_date", "left_anti")
+
+
+def _merge(new: DataFrame, dates: DataFrame, target: str, before: str | None, seq: int) -> str:
+    """Add the purchases ``new``, all those of ``dates``, to version ``before``; return the new version."""
+    spark = new.sparkSession
     batch = new_batch_id()
-    # pending holds distinct file dates, at most one per day of the period: a bounded broadcast
-    daily = (
-        p.join(F.broadcast(pending), "file_date", "left_semi")
-        .groupBy("product_id")
-        .agg(
-            F.count(F.lit(1)).alias("units"),
-            revenue().cast("decimal(38,6)").alias("revenue"),
-            F.min("file_date").alias("first_file_date"),
-            F.max("file_date").alias("last_file_date"),
-        )
+    reduced = new.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("units"),
+        revenue().cast("decimal(38,6)").alias("revenue"),
+        F.min("file_date").alias("first_file_date"),
+        F.max("file_date").alias("last_file_date"),
     )
-    merged = _state(spark, target).unionByName(daily).groupBy("product_id").agg(
+    merged = _version(spark, target, before).unionByName(reduced).groupBy("product_id").agg(
         F.sum("units").alias("units"),
         F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
         F.min("first_file_date").alias("first_file_date"),
         F.max("last_file_date").alias("last_file_date"),
     )
-    merged.write.parquet(os.path.join(paths["versions"], batch))
-    commit(spark, paths["ledger"], pending, batch, next_seq(ledger))
+    merged.write.parquet(os.path.join(_paths(target)["versions"], batch))
+    commit(spark, _paths(target)["ledger"], dates, batch, seq)
+    return batch
+
+
+def merge_file_dates(p: DataFrame, target: str, dates: list | None = None) -> None:
+    """Merge the purchases of pending file dates (or only ``dates``) into the totals in one step."""
+    pending = _pending(p, target)
+    if dates is not None:
+        pending = pending.filter(F.col("file_date").isin(dates))
+    if pending.isEmpty():
+        return
+    before, seq = _newest(p.sparkSession, target)
+    # pending holds distinct file dates, at most one per day of the period: a bounded broadcast
+    _merge(p.join(F.broadcast(pending), "file_date", "left_semi"), pending, target, before, seq + 1)
 
 
 def merge_one_date_at_a_time(p: DataFrame, target: str) -> None:
-    """Merge pending file dates one by one, in ascending order (one commit each)."""
+    """Merge pending file dates one by one, in ascending order (one commit each).
+
+    Each step reads one date's purchases only; the list of dates has at most
+    one entry per day.
+    """
     spark = p.sparkSession
-    ledger = read_or_empty(spark, _paths(target)["ledger"], LEDGER_SCHEMA)
-    pending = p.select("file_date").distinct().join(ledger.select("file_date"), "file_date", "left_anti")
-    for row in pending.orderBy("file_date").toLocalIterator():
-        merge_file_dates(p, target, [row["file_date"]])
+    batch, seq = _newest(spark, target)
+    for row in _pending(p, target).orderBy("file_date").collect():
+        seq += 1
+        day = F.lit(row["file_date"])
+        batch = _merge(p.filter(F.col("file_date") == day), spark.range(1).select(day.alias("file_date")), target, batch, seq)
 
 
 def product_totals(spark, target: str) -> DataFrame:
     """The current totals: product_id, units, revenue (rounded), first and last file date."""
-    return _state(spark, target).select(
+    return _version(spark, target, _newest(spark, target)[0]).select(
         "product_id", "units", money("revenue").alias("revenue"), "first_file_date", "last_file_date"
     )
