@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.plans.lineage import cut_lineage
 from shelfwise.sources.lines import file_date_of, is_blank, one_copy_per_line, without_bom, without_trailing_cr
 
 # ISO-8601 date-time with a zone: date, 'T' (or space), time with optional
@@ -223,14 +224,15 @@ def purchase_schema_inference(files: DataFrame) -> DataFrame:
     so no line or schema is handled on the Spark driver. A path takes bigint when
     only integers were seen, double for numbers, string/boolean/struct/array
     for one family, string for a mix; null-only paths and paths under a
-    non-struct field are left out.
+    non-struct field are left out. A field whose own name has a dot is kept apart
+    from a nested one.
     """
     lines = one_copy_per_line(files)
     text = without_bom(without_trailing_cr("line"))
     objects = (
         lines.select(F.try_parse_json(text).alias("v"))
         .filter(F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
-        .select(F.lit(None).cast("string").alias("prefix"), "v")
+        .select(F.array().cast("array<string>").alias("prefix"), "v")
     )
     kinds = None
     level = objects
@@ -240,15 +242,15 @@ def purchase_schema_inference(files: DataFrame) -> DataFrame:
             level=level,
         )
         fields = fields.select(
-            F.when(F.col("prefix").isNull(), F.col("key"))
-            .otherwise(F.concat_ws(".", "prefix", "key"))
-            .alias("field"),
+            F.concat("prefix", F.array("key")).alias("field"),
             "value",
         )
         fields = fields.withColumn("family", _family(F.schema_of_variant("value")))
-        seen = fields.groupBy("field", "family").agg(F.count(F.lit(1)).alias("_n"))
+        seen = fields.select("field", "family")
         kinds = seen if kinds is None else kinds.unionByName(seen)
-        level = fields.filter(F.col("family") == "object").select(F.col("field").alias("prefix"), F.col("value").alias("v"))
+        objects = fields.filter(F.col("family") == "object")
+        # Written out, so that a deeper level starts from the objects above it and not from the lines.
+        level = cut_lineage(objects.select(F.col("field").alias("prefix"), F.col("value").alias("v")))
         if level.isEmpty():
             break
     families = kinds.filter(F.col("family") != "null").groupBy("field").agg(
@@ -263,18 +265,9 @@ def purchase_schema_inference(files: DataFrame) -> DataFrame:
     named = F.when(data_type == "int", "bigint").when(data_type == "number", "double").when(
         data_type == "object", "struct"
     ).otherwise(data_type)
-    typed = families.select("field", named.alias("data_type"))
-    ancestors = typed.select(
-        "field",
-        F.explode(
-            F.expr(
-                "CASE WHEN size(split(field, '[.]')) > 1 THEN "
-                "transform(sequence(1, size(split(field, '[.]')) - 1), "
-                "i -> array_join(slice(split(field, '[.]'), 1, i), '.')) "
-                "ELSE array() END"
-            )
-        ).alias("ancestor"),
-    )
+    typed = cut_lineage(families.select("field", named.alias("data_type")))
+    above = F.expr("transform(filter(sequence(0, size(field) - 1), i -> i > 0), i -> slice(field, 1, i))")
+    ancestors = typed.select("field", F.explode(above).alias("ancestor"))
     not_struct = typed.filter(F.col("data_type") != "struct").select(F.col("field").alias("ancestor"))
     hidden = ancestors.join(not_struct, "ancestor", "left_semi").select("field")
-    return typed.join(hidden, "field", "left_anti")
+    return typed.join(hidden, "field", "left_anti").select(F.array_join("field", ".").alias("field"), "data_type")

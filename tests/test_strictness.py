@@ -52,3 +52,13 @@ def test_fields_are_found_at_any_depth(spark):
         deep = {"a": deep}
     files = spark.createDataFrame([(NAME, 1, json.dumps(deep))], LINES)
     assert purchase_schema_inference(files).count() == 40
+
+
+def test_a_dotted_field_name_is_not_a_nested_field(spark):
+    lines = [json.dumps({"a.b": 1, "a": "text"}), json.dumps({"c": {"d": 1.5}})]
+    files = spark.createDataFrame(
+        [("purchases_2026-03-01_feed001.json", n + 1, line) for n, line in enumerate(lines)],
+        "file_name string, line_no long, line string",
+    )
+    found = {tuple(r) for r in purchase_schema_inference(files).collect()}
+    assert found == {("a.b", "bigint"), ("a", "string"), ("c", "struct"), ("c.d", "double")}
