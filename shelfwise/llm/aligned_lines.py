@@ -1,11 +1,10 @@
 """Removal of blocks of lines that an earlier document already has, by pairwise alignment.
 
 Lines are hashed, and every document is paired with the earliest holder of each
-of its rare shared lines. A line that many documents hold says little about an
-overlap, so it opens a pair only in documents that share nothing rarer. A line
-with n holders makes n - 1 pairs at most. Each pair is aligned by patience diff:
-lines that both texts have once mark the course, in the longest order common to
-both, and grow into blocks of equal lines. The later document loses those blocks.
+of its shared lines, so a line with n holders makes n - 1 pairs at most. Each
+pair is aligned by patience diff: lines that both texts have once mark the course,
+in the longest order common to both, and grow into blocks of equal lines. The later
+document loses those blocks.
 """
 
 from __future__ import annotations
@@ -24,8 +23,6 @@ from shelfwise.plans.lineage import fresh_location
 
 #: Lines with fewer words open no pair and go only inside a longer block.
 MIN_LINE_WORDS = 4
-#: A line with at most this many holders is rare; where a document shares none, its rarest shared lines are.
-RARE_HOLDERS = 20
 
 
 def without_aligned_lines(docs: DataFrame) -> DataFrame:
@@ -65,10 +62,7 @@ def _cleaned(docs: DataFrame) -> DataFrame:
     opening = F.array_distinct(F.filter("lines", lambda line: line.bitwiseAND(1) == 1))
     each = lined.select("doc", F.explode(opening).alias("line"))
     holders = each.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).where("holders > 1")
-    shared = each.join(holders, "line").groupBy("doc").agg(F.collect_set(F.struct("holders", "first")).alias("shared"))
-    limit = F.greatest(F.array_min("shared")["holders"], F.lit(RARE_HOLDERS))
-    rare = shared.withColumn("limit", limit).select("doc", F.filter("shared", lambda s: s["holders"] <= F.col("limit")).alias("rare"))
-    pairs = rare.select("doc", F.explode(F.array_distinct("rare.first")).alias("first")).where("doc <> first")
+    pairs = each.join(holders, "line").where("doc <> first").select("doc", "first").distinct()
     earlier = lined.select(F.col("doc").alias("first"), F.col("lines").alias("earlier"))
     both = pairs.join(lined, "doc").join(earlier, "first")
     removed = both.select("doc.doc_id", "doc.text_key", "lines", "earlier").mapInArrow(_aligned, _ALIGNED)
