@@ -3,8 +3,9 @@
 Lines are hashed, and every document is paired with the earliest holder of each
 of its shared lines, so a line with n holders makes n - 1 pairs at most. Each
 pair is aligned by patience diff: lines that both texts have once mark the course,
-in the longest order common to both, and grow into blocks of equal lines. The later
-document loses those blocks.
+in the longest order common to both, and grow into blocks of equal lines. Where no
+such line is left, a longest common subsequence is matched. The later document loses
+those blocks.
 """
 
 from __future__ import annotations
@@ -128,6 +129,9 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[int]:
                 matched[b_next] = 1
                 a, b = a_next + 1, b_next + 1
             open_parts.append((a, a_end, b, b_end))
+        else:
+            for k in _common_subsequence(earlier[a:a_end], later[b:b_end]):
+                matched[b + k] = 1
     out, at = [], 0
     while at < len(later):
         end = at
@@ -165,6 +169,41 @@ def _longest_course(earlier: dict[int, int], later: dict[int, int]) -> list[tupl
     return out[::-1]
 
 
+def _common_subsequence(earlier: list[int], later: list[int]) -> list[int]:
+    """Places in ``later`` of a longest common subsequence, by Hirschberg's method, whose memory grows with the lines only."""
+    common = set(earlier) & set(later)
+    places = [k for k, line in enumerate(later) if line in common]
+    x = np.array([line for line in earlier if line in common], np.int64)
+    y = np.array([later[k] for k in places], np.int64)
+    out, open_parts = [], [(0, len(x), 0, len(y))]
+    while open_parts:
+        a, a_end, b, b_end = open_parts.pop()
+        if a == a_end or b == b_end:
+            continue
+        if a_end - a == 1:
+            out.extend(places[b + k] for k in np.flatnonzero(y[b:b_end] == x[a])[:1])
+            continue
+        middle = (a + a_end) // 2
+        before = _common_lengths(x[a:middle], y[b:b_end])
+        after = _common_lengths(x[middle:a_end][::-1], y[b:b_end][::-1])[::-1]
+        split = b + int(np.argmax(before + after))
+        open_parts += [(a, middle, b, split), (middle, a_end, split, b_end)]
+    out.sort()
+    # An equal line right before the next match serves as well and keeps the block whole.
+    for n in range(len(out) - 2, -1, -1):
+        if later[out[n + 1] - 1] == later[out[n]]:
+            out[n] = out[n + 1] - 1
+    return out
+
+
+def _common_lengths(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The length of the longest common subsequence of ``x`` and each beginning of ``y``."""
+    row = np.zeros(len(y) + 1, np.int64)
+    for line in x:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (y == line)))
+    return row
+
+
 _WITHOUT = "doc_id long, text_key long, n_lines long, n_removed long, kept_text string"
 
 
