@@ -4,6 +4,8 @@ The classifier is a logistic regression on the hashed words and three-byte
 sequences of a text, each side averaged over the text. It learns from labelled
 documents; a second fit on labelled documents that it has not seen turns its
 score into a probability (Platt scaling), which is held against a fixed limit.
+A few insults hardly move an average over a long text, so words that mark
+labelled texts as toxic are learnt too, and one of them rejects a text.
 """
 
 from __future__ import annotations
@@ -25,39 +27,49 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_PROBABILITY = 0.5
 
+#: Standard errors by which the share of toxic texts among those with a word must exceed one half to mark it.
+_CERTAINTY = 2.5
 _BUCKETS = 1 << 15
 _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 
 @dataclass
 class QualityModel:
-    """Weights of the hashed features, and the line that turns a score into log odds of good quality."""
+    """Weights of the hashed features, the line that turns a score into log odds of good quality, and hashes of toxic words."""
 
     weights: np.ndarray
     slope: float
     offset: float
+    toxic_words: np.ndarray
 
     def probability(self, texts: w.Texts) -> np.ndarray:
         with np.errstate(over="ignore"):
-            return 1 / (1 + np.exp(-(self.slope * _scores(texts, self.weights) + self.offset)))
+            good = 1 / (1 + np.exp(-(self.slope * _scores(texts, self.weights) + self.offset)))
+        owner, hashed = _lowered_words(texts)
+        good[owner[np.isin(hashed, self.toxic_words)]] = 0
+        return good
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel | None:
-    """Learn from at most ``rows`` documents with a quality of 0 or 1 in ``labels`` (doc_id, quality).
+    """Learn from at most ``rows`` documents with a quality of 0 or 1 or a toxic of 1 in ``labels``.
 
+    ``labels`` needs doc_id and quality and may have toxic. Good is what has
+    quality 1 and is not toxic.
     Returns None when the labelled documents are not of both kinds; the fixed
     limits then decide alone. Texts without a word teach nothing.
     """
+    toxic = F.expr("coalesce(toxic, 0) = 1") if "toxic" in labels.columns else F.lit(False)
     picked = (
-        labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-        .groupBy(F.col("doc_id").alias("labelled_id"))
-        .agg(F.min("quality").alias("good"))
+        labels.select(F.col("doc_id").alias("labelled_id"), "quality", toxic.alias("toxic"))
+        .where("labelled_id IS NOT NULL AND (quality IN (0, 1) OR toxic)")
+        .groupBy("labelled_id")
+        .agg(F.min(F.expr("int(quality <=> 1 AND NOT toxic)")).alias("good"), F.max(F.expr("int(toxic)")).alias("toxic"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
         .limit(rows)
     )
     sample = (
         docs.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
-        .select("labelled_id", "good", F.col("text").cast("string").alias("text"))
+        .select("labelled_id", "good", "toxic", F.col("text").cast("string").alias("text"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "text")
         .toArrow()
         .combine_chunks()
@@ -65,7 +77,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
     if not sample.num_rows:
         return None
     good = sample.column("good").to_numpy().astype(float)
-    features = [_features(w.text_array(part.column("text"))) for part in w.blocks(sample.to_batches()[0], "text")]
+    texts = [w.text_array(part.column("text")) for part in w.blocks(sample.to_batches()[0], "text")]
+    features = [_features(part) for part in texts]
     row = np.concatenate([f[0] + k for f, k in zip(features, np.cumsum([0, *(f[3] for f in features)]), strict=False)])
     bucket, share = (np.concatenate([f[k] for f in features]) for k in (1, 2))
     held = np.arange(len(good)) % 4 == 3
@@ -74,7 +87,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
     weights = _fit(row, bucket, share, good, ~held)
     score = np.bincount(row, weights=weights[bucket] * share, minlength=len(good))
     slope, offset = _calibrate(score[held], good[held])
-    return QualityModel(weights.astype(np.float32), slope, offset)
+    return QualityModel(weights.astype(np.float32), slope, offset, _toxic_words(texts, sample.column("toxic").to_numpy()))
 
 
 def quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -85,8 +98,9 @@ def quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in three-word sequences that the text has twice or more), base_failed
     (under 50 words, or over half of them repeated), probability (of good
-    quality; 1 without a model) and kept. A null or empty text has zero in all
-    counts and fails. Rows are judged one by one, so repeated rows agree.
+    quality; 1 without a model, 0 with a toxic word) and kept. A null or empty
+    text has zero in all counts and fails. Rows are judged one by one, so
+    repeated rows agree.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -180,6 +194,31 @@ def _features(texts: w.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     return row, bucket, count / np.where(bucket < _BUCKETS, spans.counts()[row], sizes[row]), len(texts)
 
 
+def _lowered_words(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text of every word, and a hash of the word in lower case."""
+    texts = texts.lowered()
+    spans = w.words(texts)
+    return spans.owner(), w.hashes(texts, spans)
+
+
+def _toxic_words(blocks: list[w.Texts], toxic: np.ndarray) -> np.ndarray:
+    """Hashes of the words whose texts are toxic in over half of all cases, by the lower end of Wilson's interval."""
+    found, marked, at = [], [], 0
+    for texts in blocks:
+        owner, hashed = _lowered_words(texts)
+        order, same = w.grouped_order(owner, hashed)
+        once = order[~same]
+        found.append(hashed[once])
+        marked.append(toxic[at + owner[once]])
+        at += len(texts)
+    words, place = np.unique(np.concatenate(found), return_inverse=True)
+    n = np.bincount(place)
+    share = np.bincount(place, weights=np.concatenate(marked)) / n
+    z = _CERTAINTY
+    lowest = (share + z * z / (2 * n) - z * np.sqrt(share * (1 - share) / n + (z / (2 * n)) ** 2)) / (1 + z * z / n)
+    return words[lowest > 0.5]
+
+
 def _fit(row, bucket, share, good, chosen, steps: int = 150, rate: float = 0.5) -> np.ndarray:
     """Weights of a logistic regression by gradient steps scaled per feature; both kinds of document weigh the same."""
     weights, seen = np.zeros(2 * _BUCKETS), np.full(2 * _BUCKETS, 1e-12)
