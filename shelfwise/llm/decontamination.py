@@ -3,7 +3,8 @@
 A mask looks at some words of a short window and ignores the others, so a
 changed word spoils only the few seeds that look at it. Seeds of documents and
 benchmark items are joined by hash; around each hit the document and the item
-are then compared word by word at the alignment that the hit gives.
+are then compared word by word at the alignment that the hit gives. However the
+changed words lie, an item with half of its words in place has a seed in common.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from shelfwise.plans.lineage import cut_lineage
 
 #: The words that each mask looks at, counted from the window's first.
-MASKS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 8, 9))
+MASKS = ((0, 1, 2), (0, 1, 3), (0, 2, 3), (0, 1, 4), (0, 2, 4), (0, 3, 4), (0, 1, 5))
 #: An item is found where this share of its words stands in the document at one alignment.
 MIN_SHARE_PERCENT = 50
+#: Items with fewer words are found only where all of them stand in the document.
+MIN_CHANGED_WORDS = 10
 #: The item seeds are sent to every executor only up to this many; beyond it both sides are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
-_SPAN = 1 + max(max(mask) for mask in MASKS)
 _SEPARATORS = " \t\n\x0b\f\r"
 
 
@@ -30,9 +32,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. There is one row for each document and
     item, at the alignment with most equal words; case is ignored. Null and
-    empty texts hold nothing. Items with fewer words than a mask's window (ten)
-    have no seeds and are not searched for. Repeated rows give one result, and
-    rows without doc_id or item_id are searched like others.
+    empty texts hold nothing. Items under ten words are found only without a
+    changed word. Repeated rows give one result, and rows without doc_id or
+    item_id are searched like others.
     """
     return _found(_keyed(docs), benchmark).drop("text_key")
 
@@ -52,25 +54,33 @@ def _words(text: str) -> Column:
     return F.split(F.btrim(F.lower(text), F.lit(_SEPARATORS)), r"[\x20\x09-\x0D]+")
 
 
-def _seeds(texts: DataFrame, *keys: str) -> DataFrame:
-    """One row for each window and mask: the keys, the window's first word and the seed."""
-    read = texts.where("text IS NOT NULL").select(*keys, _words("text").alias("words"))
-    read = read.withColumn("places", F.size("words") - (_SPAN - 1)).where("places > 0")
-    looked_at = sorted({k for mask in MASKS for k in mask})
-    columns = [F.slice("words", F.lit(k + 1), F.col("places")).alias(f"w{k}") for k in looked_at]
-    windows = read.select(*keys, F.posexplode(F.arrays_zip(*columns)).alias("place", "w"))
-    hashes = [F.xxhash64(F.lit(n), *(f"w.w{k}" for k in mask)) for n, mask in enumerate(MASKS)]
-    return windows.select(*keys, "place", F.explode(F.array(*hashes)).alias("seed"))
+def _seeds(texts: DataFrame, masks: list[tuple[int, ...]], *keys: str) -> DataFrame:
+    """One row for each place of each mask in a text: the keys, the number of words, the mask, its first word and the seed."""
+    read = texts.select(*keys, _words("text").alias("words")).where("words[0] <> ''")
+    looked_at = sorted({k for mask in masks for k in mask})
+    columns = [F.slice("words", k + 1, F.size("words")).alias(f"w{k}") for k in looked_at]
+    windows = read.select(*keys, F.size("words").alias("n_words"), F.posexplode(F.arrays_zip(*columns)).alias("place", "w"))
+    hashes = [
+        F.when(F.col(f"w.w{max(mask)}").isNotNull(), F.xxhash64(F.lit(str(mask)), *(f"w.w{k}" for k in mask))) for mask in masks
+    ]
+    return windows.select(*keys, "n_words", "place", F.posexplode(F.array(*hashes)).alias("mask", "seed")).where("seed IS NOT NULL")
 
 
 def _found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct()
     items = items.withColumn("item_key", F.xxhash64("text"))
-    sought = cut_lineage(_seeds(items, "item_id", "item_key").withColumnRenamed("place", "item_place").distinct())
+    sizes = items.select(F.size(_words("text")).alias("n")).where(F.col("n").between(1, MIN_CHANGED_WORDS - 1)).distinct().collect()
+    # A short item has one seed, of all its words.
+    whole = [tuple(range(n)) for (n,) in sorted(sizes)]
+    masks = list(dict.fromkeys([*MASKS, *whole]))
+    own = F.array(*(F.lit(len(mask) if mask in whole else 0) for mask in masks))[F.col("mask")]
+    usual = (F.col("n_words") >= MIN_CHANGED_WORDS) & (F.col("mask") < len(MASKS))
+    sought = _seeds(items, masks, "item_id", "item_key").where(usual | (F.col("n_words") == own))
+    sought = cut_lineage(sought.select("item_id", "item_key", F.col("place").alias("item_place"), "seed").distinct())
     if sought.count() <= BROADCAST_SEEDS:
         sought = F.broadcast(sought)
     hits = (
-        _seeds(docs, "doc_id", "text_key")
+        _seeds(docs, masks, "doc_id", "text_key")
         .join(sought, "seed")
         .select("doc_id", "text_key", "item_id", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
@@ -86,11 +96,12 @@ def _found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     here = F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
     there = F.slice("item_words", lead + 1, F.size("item_words"))
     pairs = F.arrays_zip(here.alias("a"), there.alias("b"))
+    least = F.when(F.size("item_words") < MIN_CHANGED_WORDS, 100).otherwise(MIN_SHARE_PERCENT)
     best = F.max(F.struct("n_equal", (-F.col("first_word")).alias("back"))).alias("best")
     return (
         both.withColumn("n_equal", F.size(F.filter(pairs, lambda p: p["a"] == p["b"])))
         .withColumn("n_item_words", F.size("item_words"))
-        .where(F.col("n_equal") * 100 >= MIN_SHARE_PERCENT * F.col("n_item_words"))
+        .where(F.col("n_equal") * 100 >= least * F.col("n_item_words"))
         .withColumn("first_word", F.greatest("shift", F.lit(0)))
         .groupBy("doc_id", "text_key", "item_id", "n_item_words")
         .agg(best)
