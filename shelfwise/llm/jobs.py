@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import (
     aligned_lines,
+    chat,
     decontamination,
     language_id,
     mixing,
@@ -17,6 +18,8 @@ from shelfwise.llm import (
     repeated_passages,
     resampling,
     secrets,
+    spellings,
+    token_alignment,
     token_counts,
 )
 
@@ -97,3 +100,40 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = mixing.mix_plan(_table(spark, tables_dir, "documents"))
     taken = (F.col("size") * F.size("shards")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "shards")
+
+
+def conversation_digests(messages: DataFrame) -> DataFrame:
+    """Every conversation formatted for training and read back: sizes and digests of its turns and of what is learnt."""
+    turns = chat.read_turns(chat.formatted_turns(messages))
+    said = F.concat("role", F.lit("\n"), "text", F.lit("\n"))
+    each = F.struct("place", said.alias("said"), "learnt", F.col("size").cast("long").alias("size"))
+    total = lambda sizes: F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b)
+    return (
+        turns.groupBy("conv_id")
+        .agg(F.array_sort(F.collect_list(each)).alias("turns"))
+        .select("conv_id", "turns", F.array_join("turns.learnt", "").alias("learnt"))
+        .select(
+            "conv_id",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.sha2(F.array_join("turns.said", ""), 256).alias("turns_sha256"),
+            F.length("learnt").cast("long").alias("loss_chars"),
+            F.sha2("learnt", 256).alias("loss_sha256"),
+            total("turns.size").alias("formatted_chars"),
+        )
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The words of documents, each with its number of near words, its usual form and where forms lead."""
+    found = spellings.spelling_forms(spellings.vocabulary(docs))
+    return found.select("word", "root", "form", "n", "n_near", "form_n")
+
+
+def token_alignment_per_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a 32k-piece tokenizer meet in each document; TOKENIZER_DIR names their folder."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.aligned_tokens(
+        _table(spark, tables_dir, "documents"),
+        os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"),
+    )
