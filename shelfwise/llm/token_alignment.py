@@ -18,7 +18,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,9 @@ from shelfwise.plans.lineage import cut_lineage
 #: Parts that the second tokenizer's ids are dealt to, each merged by one task.
 PARTS = 256
 #: Texts of a block hold about this many bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Distinct stretches that a Python worker remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 400_000
 
 _OTHER_WHITE = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WHITE = " " + _OTHER_WHITE
@@ -81,6 +81,14 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> D
     return together.mapInArrow(_documents, _RESULT)
 
 
+class _Numbers(dict):
+    """Numbers new keys in the order in which they are asked for."""
+
+    def __missing__(self, key: str) -> int:
+        number = self[key] = len(self)
+        return number
+
+
 class PairEncoder:
     """Encodes stretches of text with both tokenizers and remembers what came out."""
 
@@ -101,36 +109,40 @@ class PairEncoder:
         self._b_bytes = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(k) else piece.encode() for k, piece in enumerate(pieces)
         ]
-        crossing = re.compile(f"[^{_WHITE}][{_WHITE}]| [{_OTHER_WHITE}]")
-        splits = not any(crossing.search(piece) for piece in pieces)
-        self._stretch = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+" if splits else "(?s).+")
+        self._sizes = [np.array([*map(len, entries)], np.int64) for entries in (self._a_bytes, self._b_bytes)]
+        ids = range(max(len(a_entries), len(pieces)))
+        self._written = [f"{k}{mark}" for k in ids for mark in ",|;"]
+        # white space that a piece joins to what stands before it does not part stretches
+        joined = f"(?<=[^{_WHITE}])[{_WHITE}]|(?<= )[{_OTHER_WHITE}]"
+        inside = re.escape("".join({c for piece in pieces for c in re.findall(joined, piece)}))
+        onward = f"(?:[{inside}][{_WHITE}]*[^{_WHITE}]*)*" if inside else ""
+        self._stretch = re.compile(f"[{_WHITE}]*[^{_WHITE}]+{onward}|[{_WHITE}]+")
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
-        self._known: list[tuple[str, int, int, list[int]]] = []
-        self._changed: set[str] = set()
+        """Start anew: the number of each stretch and, by number, its groups as text, tokens and links."""
+        self._numbers = _Numbers()
+        self._groups: list[str] = []
+        self._n_a = self._n_b = self._n_links = self._links = np.zeros(0, np.int64)
 
     def block(self, doc_ids: pa.Array, texts: list[str | None]) -> pa.RecordBatch:
         """One row for a block of documents: their tokens counted, and the pairs to be counted over all blocks."""
-        split = [self._stretch.findall(" " + text) if text else [] for text in texts]
-        found = set().union(*split)
-        if len(found) + len(self._known) > REMEMBERED:
+        if len(self._numbers) > REMEMBERED:
             self._forget()
-        self._learn([s for s in found if s not in self._numbers])
-        if self._changed:
-            split = [[] if self._changed.intersection(stretches) else stretches for stretches in split]
-
-        number, known = self._numbers.__getitem__, self._known
-        numbers = [[*map(number, stretches)] for stretches in split]
-        groups = [";".join([known[k][0] for k in of_text]) for of_text in numbers]
-        n_stretches = np.array([*map(len, numbers)], np.int64)
-        used, stretches = np.unique(np.array([k for of_text in numbers for k in of_text], np.int64), return_inverse=True)
-        used = [known[k] for k in used.tolist()]
-        n_links = np.array([len(links) for *_, links in used], np.int64)
-        per_text = lambda values: totals(np.array(values, np.int64)[stretches], _offsets(n_stretches))
-
-        pairs, links = np.unique(np.array([x for *_, of_one in used for x in of_one], np.int64), return_inverse=True)
+        number = self._numbers.__getitem__
+        split = [np.array([*map(number, self._stretch.findall(" " + text))] if text else [], np.int64) for text in texts]
+        self._learn([*islice(self._numbers, len(self._groups), None)])
+        if not self._n_links.all():  # a tokenizer changed some stretch: texts that hold it have no tokens
+            split = [s if self._n_links[s].all() else s[:0] for s in split]
+
+        groups = ["".join(map(self._groups.__getitem__, stretches.tolist())) for stretches in split]
+        n_stretches = np.array([*map(len, split)], np.int64)
+        used, stretches = np.unique(np.concatenate([*split, np.zeros(0, np.int64)]), return_inverse=True)
+        n_links = self._n_links[used]
+        per_text = lambda values: totals(values[used][stretches], _offsets(n_stretches))
+
+        links = self._links[_ranges(_offsets(self._n_links)[used], n_links)]
+        pairs, links = np.unique(links, return_inverse=True)
         times = np.repeat(np.bincount(stretches, minlength=len(used)), n_links)
         counts = np.bincount(links, times, len(pairs)).astype(np.int64)
         part = (pairs >> 32) % PARTS
@@ -142,10 +154,10 @@ class PairEncoder:
 
         row = {
             "doc_id": doc_ids.to_pylist(),
-            "n_a": per_text([n for _, n, _, _ in used]),
-            "n_b": per_text([n for _, _, n, _ in used]),
-            "n_groups": per_text(n_links),
-            "groups_sha256": [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups],
+            "n_a": per_text(self._n_a),
+            "n_b": per_text(self._n_b),
+            "n_groups": per_text(self._n_links),
+            "groups_sha256": [hashlib.sha256(g[:-1].encode()).hexdigest() if g else "" for g in groups],
             "n_stretches": _packed(n_stretches),
             "stretches": _packed(stretches),
             "n_links": _packed(n_links),
@@ -155,34 +167,39 @@ class PairEncoder:
         return pa.RecordBatch.from_arrays([_one(v) for v in row.values()], [*row])
 
     def _learn(self, stretches: list[str]) -> None:
-        """Encode new stretches; those that a tokenizer changes are noted."""
+        """Encode new stretches; those that a tokenizer changes get no links."""
         a = [e.ids for e in self._a.encode_batch_fast(stretches, add_special_tokens=False)]
         # the model puts a space before what it is given: it stands for the first one, or is taken off again
         b = self._b.encode([s[1:] if s[0] == " " else s for s in stretches], num_threads=1)
-        for stretch, of_a, of_b in zip(stretches, a, b):
+        for k, stretch in enumerate(stretches):
             if stretch == " ":
-                of_b = [self._b.piece_to_id("▁")]
+                b[k] = [self._b.piece_to_id("▁")]
             elif stretch[0] != " ":
-                of_b = of_b[1:]
-            groups, links = self._groups(stretch.encode(), of_a, of_b)
-            if not links:
-                self._changed.add(stretch)
-            self._numbers[stretch] = len(self._known)
-            self._known.append((groups, len(of_a), len(of_b), links))
-
-    def _groups(self, text: bytes, a: list[int], b: list[int]) -> tuple[str, list[int]]:
-        """Groups as text, and the two tokens that end each one as a number, the second tokenizer's in front."""
-        of_a, of_b = [self._a_bytes[k] for k in a], [self._b_bytes[k] for k in b]
-        if b"".join(of_a) != text or b"".join(of_b) != text:
-            return "", []
-        upto = {end: k for k, end in enumerate(accumulate(map(len, of_b)), 1)}
-        groups, links, i, j = [], [], 0, 0
-        for k, end in enumerate(accumulate(map(len, of_a)), 1):
-            if end in upto:
-                groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:upto[end]]))}")
-                i, j = k, upto[end]
-                links.append(b[j - 1] << 32 | a[i - 1])
-        return ";".join(groups), links
+                b[k] = b[k][1:]
+        if not self._same("".join(stretches), [*chain(*a)], [*chain(*b)]):
+            same = [self._same(*each) for each in zip(stretches, a, b)]
+            a, b = ([ids if ok else [] for ids, ok in zip(of_all, same)] for of_all in (a, b))
+
+        n_a, n_b = np.array([*map(len, a)], np.int64), np.array([*map(len, b)], np.int64)
+        a, b = np.array([*chain(*a)], np.int64), np.array([*chain(*b)], np.int64)
+        a_ends, b_ends = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+        a_last, b_last = (np.isin(x, y, assume_unique=True) for x, y in ((a_ends, b_ends), (b_ends, a_ends)))
+        # a group's tokens of the first tokenizer stand before those of the second
+        a_until, b_until = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.append(0, b_until)[np.cumsum(a_last) - a_last]] = 3 * a + a_last
+        written[np.arange(len(b)) + np.append(a_until, 0)[np.cumsum(b_last) - b_last]] = 3 * b + 2 * b_last
+        text = [*map(self._written.__getitem__, written.tolist())]
+        cuts = _offsets(n_a + n_b).tolist()
+        self._groups += ["".join(text[i:j]) for i, j in zip(cuts, cuts[1:])]
+        self._n_a, self._n_b = np.append(self._n_a, n_a), np.append(self._n_b, n_b)
+        self._n_links = np.append(self._n_links, totals(a_last, _offsets(n_a)))
+        self._links = np.append(self._links, b[b_last] << 32 | a[a_last])
+
+    def _same(self, text: str, a: list[int], b: list[int]) -> bool:
+        """Whether both tokenizers give the text back."""
+        as_bytes = text.encode()
+        return as_bytes == b"".join(map(self._a_bytes.__getitem__, a)) == b"".join(map(self._b_bytes.__getitem__, b))
 
 
 @functools.lru_cache(maxsize=1)
@@ -252,6 +269,11 @@ def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``, one range after the other."""
+    return np.repeat(starts - _offsets(sizes)[:-1], sizes) + np.arange(sizes.sum())
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """64-bit integers, compressed; bytes of equal weight lie together, as the high ones are mostly alike."""
     planes = np.ascontiguousarray(numbers, "<i8").reshape(-1, 1).view(np.uint8).T

@@ -17,7 +17,7 @@ PATHS = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_b
 def _texts():
     rng = random.Random(4)
     letters = [
-        "a", "the", "é", "ß", "😀", "日本", "\n", "\t", " ", "  ", "\xa0", " ", "　", "\x1c", "\x85", "\r\n",
+        "a", "the", "é", "ß", "😀", "日本", "\n", "\t", " ", "  ", "\xa0", " ", "　", "\x1c", "\x85", "\r\n", ");\r", "\r",
         "'s", "1999", "<s>", "▁", "..",
     ]
     odd = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 60))) for _ in range(400)]
