@@ -12,12 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import (
+    assortment,
     breakdowns,
     forecast,
     locations,
     quality,
+    repair,
     retail,
     retail_sql,
+    shops,
     sketches,
     stock,
     timeline,
@@ -449,9 +452,42 @@ def demand_forecast_per_product(spark: SparkSession, tables_dir: str) -> DataFra
     return forecast.demand_forecast_per_product(_p(spark, tables_dir), _s(spark, tables_dir))
 
 
+def demand_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly demand forecast held against every past week."""
+    return forecast.demand_forecast_backtest(_p(spark, tables_dir))
+
+
+def sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and revenue by month, area, item type and payment type, with every level of subtotal."""
+    return breakdowns.sales_subtotals(_p(spark, tables_dir))
+
+
+def product_abc_xyz_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product's class by share of revenue and by steadiness of weekly sales."""
+    return assortment.product_abc_xyz_classes(_p(spark, tables_dir))
+
+
+def online_demand_by_nearest_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Online purchases per nearest physical shop, with their revenue and mean distance."""
+    return shops.online_demand_by_nearest_shop(_p(spark, tables_dir))
+
+
+def stock_movement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reported stock level against the one before it and the units sold in between."""
+    levels = stock_files.stock_level_history(_sf(spark, tables_dir))
+    return stock.stock_movement_reconciliation(_p(spark, tables_dir), levels)
+
+
 # Jobs that write tables under the session's checkpoint folder.
 
 
+def repair_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write purchases with their gaps filled from like sales, by file date; return what was written."""
+    path = fresh_location(spark, "repaired_purchases")
+    repair.write_repaired(_p(spark, tables_dir), path)
+    return _written(spark, path, repair.repair_purchases(_p(spark, tables_dir)))
+
+
 def ingest_purchase_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw purchase files into a new purchases table, each file once; return its rows."""
     return ingest.load_purchase_files(_pf(spark, tables_dir), fresh_location(spark, "purchase_load"))

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import exact_ratio, money, percent, revenue, unit_price, utc_hour
+from shelfwise.functions import area_of, exact_ratio, money, percent, revenue, unit_price, utc_date, utc_hour
 from shelfwise.functions.text import standardize_code
 from shelfwise.operators.ordering import global_row_number, running_sum
 from shelfwise.operators.ranking import competition_rank, desc_then_key, top_n, top_n_per_group
@@ -300,3 +300,30 @@ def price_quantiles_by_item_type(p: DataFrame) -> DataFrame:
         F.col("priced_units").cast("long"),
         *[F.col(c).cast("double").alias(c) for c in ["min_price", "median_price", "p90_price", "max_price"]],
     )
+
+
+SUBTOTAL_COLUMNS = ("month", "area", "item_type", "payment_type")
+
+
+def sales_subtotals(p: DataFrame) -> DataFrame:
+    """Units and revenue by month, area, item type and payment type, with every level of subtotal.
+
+    ``grouped_by`` names the columns that a row is broken down by, comma-joined;
+    it is empty for the grand total. The other columns are NULL, while a NULL in
+    a named column is a value of its own. Codes are standardized.
+
+    Purchases are added up by their codes as sent first. Only those sums, few
+    next to the purchases, are standardized and spread over the sixteen levels.
+    """
+    month = F.trunc(utc_date(), "month").alias("month")
+    sums = F.sum("units").alias("units"), F.sum("exact").alias("exact")
+    finest = (
+        p.groupBy(month, area_of().alias("area"), "item_type", "payment_type")
+        .agg(_units().alias("units"), revenue().alias("exact"))
+        .withColumns({c: standardize_code(c) for c in ("item_type", "payment_type")})
+        .groupBy(*SUBTOTAL_COLUMNS)
+        .agg(*sums)
+    )
+    named = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in SUBTOTAL_COLUMNS))
+    levels = finest.cube(*SUBTOTAL_COLUMNS).agg(named.alias("grouped_by"), *sums)
+    return levels.select("grouped_by", *SUBTOTAL_COLUMNS, "units", money("exact").alias("revenue"))

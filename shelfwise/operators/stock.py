@@ -7,7 +7,7 @@ is a single row, never a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import exact_ratio, utc_date
@@ -112,3 +112,37 @@ def insufficient_current_stock(p: DataFrame, current: DataFrame) -> DataFrame:
     return joined.filter(F.col("quantity") < F.col("units_bought")).select(
         "product_id", "quantity", "as_of", "units_bought"
     )
+
+
+def stock_movement_reconciliation(p: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each reported level against the one before it and the units sold in between.
+
+    ``levels`` is a stock level history (product_id, file_date, quantity). A
+    level holds at the end of its day, so sales count from the day after the
+    previous report up to the report's own day. ``unexplained_change`` is above
+    0 for units received and below 0 for units lost.
+
+    Sales are reduced to one row per product and day, set among the product's
+    reports and summed up to each of them, so no sale is held against every
+    interval.
+    """
+    sold = p.where("product_id IS NOT NULL AND purchased_at IS NOT NULL")
+    sold = sold.groupBy("product_id", utc_date().alias("day")).agg(_units().alias("units"))
+    reported = levels.select("product_id", F.col("file_date").alias("day"), "quantity")
+    days = sold.unionByName(reported, allowMissingColumns=True).groupBy("product_id", "day").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"), F.max("quantity").alias("quantity")
+    )
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    upto = F.sum("units").over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    reports = days.withColumn("upto", upto).where("quantity IS NOT NULL")
+    reports = reports.withColumn("previous", F.lag(F.struct("day", "quantity", "upto")).over(by_day))
+    units_sold = F.col("upto") - F.col("previous.upto")
+    return reports.where("previous IS NOT NULL").select(
+        "product_id",
+        F.col("day").alias("report_date"),
+        "quantity",
+        F.col("previous.day").alias("previous_date"),
+        F.col("previous.quantity").alias("previous_quantity"),
+        units_sold.alias("units_sold"),
+        (F.col("quantity").cast("long") - F.col("previous.quantity") + units_sold).alias("unexplained_change"),
+    )

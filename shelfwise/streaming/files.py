@@ -18,6 +18,16 @@ from shelfwise.plans import ingest
 LINE_SCHEMA = "file_name string, line_no long, line string"
 
 
+def read_line_landing(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """The line tables landing in ``landing`` (subfolders included) as a stream."""
+    return (
+        spark.readStream.schema(LINE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True)
+        .parquet(landing)
+    )
+
+
 def stream_purchase_files_to_table(
     spark: SparkSession,
     landing: str,
@@ -27,12 +37,7 @@ def stream_purchase_files_to_table(
     trigger_once: bool = True,
 ) -> DataFrame:
     """Load landing line files into the purchases table under ``target``; return the table."""
-    stream = (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .parquet(landing)
-    )
+    stream = read_line_landing(spark, landing, files_per_batch)
 
     def sink(batch: DataFrame, epoch: int) -> None:
         ingest.load_purchase_files(batch, target)
