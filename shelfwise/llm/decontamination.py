@@ -2,9 +2,10 @@
 
 A mask looks at some words of a short window and ignores the others, so a
 changed word spoils only the few seeds that look at it. Seeds of documents and
-benchmark items are joined by hash; around each hit the document and the item
-are then compared word by word at the alignment that the hit gives. However the
-changed words lie, an item with half of its words in place has a seed in common.
+benchmark items are joined by hash. A document's hits are gathered, its words are
+split once, and document and item are compared word by word at each alignment
+that the hits give. However the changed words lie, an item with half of its
+words in place has a seed in common.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ MIN_CHANGED_WORDS = 10
 #: The item seeds are sent to every executor only up to this many; beyond it both sides are shuffled.
 BROADCAST_SEEDS = 1_000_000
 
-_SEPARATORS = " \t\n\x0b\f\r"
+#: White space parts words, with the punctuation beside it; punctuation inside a word belongs to it.
+_WHITE = r"\x20\x09-\x0D"
+_BETWEEN = rf"(?<![\p{{P}}{_WHITE}])[\p{{P}}{_WHITE}]*[{_WHITE}][\p{{P}}{_WHITE}]*"
+_EDGES = " \t\n\x0b\f\r!\"#%&'()*,-./:;?@[\\]_{}"
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -31,7 +35,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored. There is one row for each document and
-    item, at the alignment with most equal words; case is ignored. Null and
+    item, at the alignment with most equal words; case and punctuation at the
+    edges of words are ignored. Null and
     empty texts hold nothing. Items under ten words are found only without a
     changed word. Repeated rows give one result, and rows without doc_id or
     item_id are searched like others.
@@ -51,7 +56,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    return F.split(F.btrim(F.lower(text), F.lit(_SEPARATORS)), r"[\x20\x09-\x0D]+")
+    return F.split(F.btrim(F.lower(text), F.lit(_EDGES)), _BETWEEN)
 
 
 def _seeds(texts: DataFrame, masks: list[tuple[int, ...]], *keys: str) -> DataFrame:
@@ -76,34 +81,47 @@ def _found(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     own = F.array(*(F.lit(len(mask) if mask in whole else 0) for mask in masks))[F.col("mask")]
     usual = (F.col("n_words") >= MIN_CHANGED_WORDS) & (F.col("mask") < len(MASKS))
     sought = _seeds(items, masks, "item_id", "item_key").where(usual | (F.col("n_words") == own))
-    sought = cut_lineage(sought.select("item_id", "item_key", F.col("place").alias("item_place"), "seed").distinct())
+    short = F.col("n_words") < MIN_CHANGED_WORDS
+    sought = sought.select("item_id", "item_key", F.col("place").alias("item_place"), "seed", short.alias("short"))
+    sought = cut_lineage(sought.distinct())
     if sought.count() <= BROADCAST_SEEDS:
         sought = F.broadcast(sought)
-    hits = (
-        _seeds(docs, masks, "doc_id", "text_key")
-        .join(sought, "seed")
-        .select("doc_id", "text_key", "item_id", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
-    )
-    hits = hits.withColumnsRenamed({"doc_id": "hit_id", "text_key": "hit_key"})
+    shift = F.col("place") - F.col("item_place")
+    hits = _seeds(docs, masks, "doc_id", "text_key").join(sought, "seed").withColumn("shift", shift)
+    # A short item stands there whole wherever its seed does, so its first place is enough.
+    hits = hits.groupBy("doc_id", "text_key", "item_id", "item_key", F.when(~F.col("short"), shift)).agg(F.min("shift").alias("shift"))
     wanted = items.select(
         F.col("item_id").alias("sought_id"), F.col("item_key").alias("sought_key"), _words("text").alias("item_words")
     )
-    both = hits.join(wanted, F.expr("item_key = sought_key AND item_id <=> sought_id"))
-    both = docs.join(both, F.expr("text_key = hit_key AND doc_id <=> hit_id")).withColumn("words", _words("text"))
-    # Before the document's first word an aligned item has words that nothing stands against.
-    lead = F.greatest(-F.col("shift"), F.lit(0))
-    here = F.slice("words", F.greatest(F.col("shift"), F.lit(0)) + 1, F.size("item_words"))
-    there = F.slice("item_words", lead + 1, F.size("item_words"))
-    pairs = F.arrays_zip(here.alias("a"), there.alias("b"))
-    least = F.when(F.size("item_words") < MIN_CHANGED_WORDS, 100).otherwise(MIN_SHARE_PERCENT)
+    alignments = (
+        hits.join(wanted, F.expr("item_key = sought_key AND item_id <=> sought_id"))
+        .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+        .agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("alignments"))
+    )
+    both = docs.join(alignments, F.expr("text_key = hit_key AND doc_id <=> hit_id"))
+    # The words come out of a one-row generator: as a plain column they would be split again for each alignment.
+    both = both.select("doc_id", "text_key", "alignments", F.inline(F.array(F.struct(_words("text").alias("words")))))
+    found = F.filter(F.transform("alignments", _compared), lambda a: a["n_equal"] * 100 >= a["least"] * a["n_item_words"])
     best = F.max(F.struct("n_equal", (-F.col("first_word")).alias("back"))).alias("best")
     return (
-        both.withColumn("n_equal", F.size(F.filter(pairs, lambda p: p["a"] == p["b"])))
-        .withColumn("n_item_words", F.size("item_words"))
-        .where(F.col("n_equal") * 100 >= least * F.col("n_item_words"))
-        .withColumn("first_word", F.greatest("shift", F.lit(0)))
+        both.select("doc_id", "text_key", F.inline(found))
         .groupBy("doc_id", "text_key", "item_id", "n_item_words")
         .agg(best)
         .select("doc_id", "text_key", "item_id", (-F.col("best.back")).alias("first_word"), "best.n_equal", "n_item_words")
     )
+
+
+def _compared(a: Column) -> Column:
+    """How many words of an item stand in ``words`` at one alignment, and how many have to."""
+    # Before the document's first word an aligned item has words that nothing stands against.
+    first, lead, size = F.greatest(a["shift"], F.lit(0)), F.greatest(-a["shift"], F.lit(0)), F.size(a["item_words"])
+    here, there = F.slice("words", first + 1, size), F.slice(a["item_words"], lead + 1, size)
+    same = F.filter(F.zip_with(here, there, lambda x, y: x == y), lambda equal: equal)
+    least = F.when(size < MIN_CHANGED_WORDS, 100).otherwise(MIN_SHARE_PERCENT)
+    return F.struct(
+        a["item_id"].alias("item_id"),
+        size.alias("n_item_words"),
+        first.alias("first_word"),
+        F.size(same).alias("n_equal"),
+        least.alias("least"),
+    )
