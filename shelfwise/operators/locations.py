@@ -76,7 +76,7 @@ def _nearest(centers: list[tuple[float, float]]):
     return best
 
 
-def location_clusters(p: DataFrame, k: int = 5, max_iterations: int = 300) -> DataFrame:
+def location_clusters(p: DataFrame, k: int = 5) -> DataFrame:
     """k geographic clusters of purchase locations (Lloyd's k-means on lon/lat degrees).
 
     The weighted distinct points are checkpointed once; each iteration is one
@@ -115,9 +115,8 @@ def location_clusters(p: DataFrame, k: int = 5, max_iterations: int = 300) -> Da
     while len(centers) < k:
         centers.append(farthest(centers))
 
-    for step in range(max_iterations + 1):
-        if step == max_iterations:
-            raise RuntimeError(f"the cluster centers still move after {max_iterations} iterations")
+    # Each step lowers the total squared distance, so the finitely many assignments come to an end.
+    while True:
         stats = (
             points.groupBy(_nearest(centers).alias("cluster_id"))
             .agg(

@@ -74,10 +74,10 @@ def approx_top_products(p: DataFrame, support: float = 0.01) -> DataFrame:
 def sample_purchases(p: DataFrame, fraction: float = 0.01, seed: int = 20260301) -> DataFrame:
     """A Bernoulli sample: each row kept independently with probability ``fraction``.
 
-    The choice hangs on the row's file and its place there, so the same seed
-    gives the same rows however Spark splits the files. ``p`` must come from files.
+    The choice hangs on the path of the row's file and its place there, so the
+    same seed gives the same rows however Spark splits the files. ``p`` must come from files.
     """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
     return p.where(F.pmod(place, F.lit(1 << 52)) < int(fraction * (1 << 52)))
 
 

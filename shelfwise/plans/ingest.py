@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.plans.tables import commit, new_batch_id, next_seq, read_or_empty
+from shelfwise.sources.lines import file_date_of
 from shelfwise.sources.purchase_files import PARSED_COLUMNS, parse_lines
 
 LEDGER_SCHEMA = "file_name string, batch_id string, seq long"
@@ -38,7 +39,10 @@ def load_purchase_files(files: DataFrame, target: str) -> DataFrame:
     spark = files.sparkSession
     paths = _paths(target)
     ledger = read_or_empty(spark, paths["ledger"], LEDGER_SCHEMA)
-    known = loaded_purchases(spark, target).select("file_name", "line_no")
+    # Only the dates that arrive are looked up, one value for each day in the batch.
+    dates = [row[0] for row in files.select(file_date_of("file_name")).distinct().collect()]
+    known = loaded_purchases(spark, target).select("file_name", "line_no", "file_date")
+    known = known.where(F.col("file_date").isin(dates) | F.col("file_date").isNull()).drop("file_date")
     new = files.join(known, ["file_name", "line_no"], "left_anti")
     batch = new_batch_id()
     corrupt_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")

@@ -94,19 +94,31 @@ def parse_lines(files: DataFrame) -> DataFrame:
     return classify_lines(files).filter(~F.col("blank")).drop("blank")
 
 
+def _sole_value(text: Column) -> Column:
+    """``text`` parsed as JSON, NULL unless it is exactly one value.
+
+    The parser ignores what follows a value, so the text must hold up both as
+    the only element of an array and as the only field of an object.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    return F.when(alone, F.variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant"))
+
+
+def _allow_repeated_keys(files: DataFrame) -> None:
+    """Let the session's JSON parser take objects that name a field twice; the last value counts."""
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def classify_lines(files: DataFrame) -> DataFrame:
     """Every distinct line with ``blank`` and, for the others, the parsed fields and ``reason``."""
+    _allow_repeated_keys(files)
     lines = one_copy_per_line(files)
     text = without_bom(without_trailing_cr("line"))
     lines = lines.withColumn("_text", text).withColumn("blank", is_blank(F.col("_text")))
     # Each line is parsed once. The parsed value and the field kinds come out of
     # one-row generators: Catalyst cannot push a filter on generated columns
     # below the generator, so a later filter on the outcome does not re-parse.
-    # The parser ignores what follows a value, so the line must hold up both as
-    # the only element of an array and as the only field of an object.
-    alone = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))).isNotNull()
-    field = F.variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), "_text", F.lit("}"))), "$.v", "variant")
-    lines = lines.select("*", F.inline(F.array(F.struct(F.when(alone, field).alias("_v")))))
+    lines = lines.select("*", F.inline(F.array(F.struct(_sole_value(F.col("_text")).alias("_v")))))
     kinds = [F.schema_of_variant("_v").alias("_k_root")] + [
         _kind(F.col("_v"), path).alias(f"_k_{name}") for name, path in _PATHS.items()
     ]
@@ -227,10 +239,11 @@ def purchase_schema_inference(files: DataFrame) -> DataFrame:
     non-struct field are left out. A field whose own name has a dot is kept apart
     from a nested one.
     """
+    _allow_repeated_keys(files)
     lines = one_copy_per_line(files)
     text = without_bom(without_trailing_cr("line"))
     objects = (
-        lines.select(F.try_parse_json(text).alias("v"))
+        lines.select(F.inline(F.array(F.struct(_sole_value(text).alias("v")))))
         .filter(F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)))
         .select(F.array().cast("array<string>").alias("prefix"), "v")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import unit_price
 from shelfwise.operators.retail_sql import UNIT_PRICE_SQL
-from shelfwise.plans import ingest
+from shelfwise.operators.sketches import sample_purchases
+from shelfwise.plans import ingest, stock_merge
 from shelfwise.sources.purchase_files import parse_lines, purchase_schema_inference
 
 LINES = "file_name string, line_no long, line string"
@@ -32,10 +33,12 @@ def test_a_line_must_be_exactly_one_object(spark):
         '{"product_id":1}}',
         '{"product_id":1},{"product_id":2}',
         '{"product_id":1,"purchased_at":"2026-03-01T10:00:00Z\\n"}',
+        '{"product_id":1,"product_id":2}',
     ]
     files = spark.createDataFrame([(NAME, k, line) for k, line in enumerate(lines)], LINES)
     got = {r["line_no"]: r["reason"] for r in parse_lines(files).collect()}
-    assert got == {0: None, **dict.fromkeys(range(1, 6), "not_object"), 6: "bad_field"}
+    assert got == {0: None, **dict.fromkeys(range(1, 6), "not_object"), 6: "bad_field", 7: None}
+    assert {tuple(r) for r in purchase_schema_inference(files).collect()} == {("product_id", "bigint"), ("purchased_at", "string")}
 
 
 def test_a_file_in_two_parts_loads_every_line_once(spark):
@@ -46,6 +49,29 @@ def test_a_file_in_two_parts_loads_every_line_once(spark):
     assert ingest.load_purchase_files(files, target).count() == 10
 
 
+def test_a_stock_file_in_two_parts_applies_every_line(spark):
+    name = "stock_2026-05-31_feed001.csv"
+    rows = [(name, k, line) for k, line in enumerate(["product_id,quantity", "1,5", "2,x", "3,7", "1,6", "4,n/a"], 1)]
+    files = spark.createDataFrame(rows, LINES)
+    target = os.path.join(tempfile.mkdtemp(), "stock")
+    for part in ("line_no < 4", "line_no >= 4", "true"):
+        levels = stock_merge.apply_stock_files(files.where(part), target)
+    assert {(r.product_id, r.quantity) for r in levels.collect()} == {(1, 6), (3, 7)}
+    assert sorted(r.line_no for r in stock_merge.quarantine(spark, target).collect()) == [3, 6]
+
+
+def test_a_sample_differs_between_folders(spark):
+    path = os.path.join(tempfile.mkdtemp(), "days")
+    for day in range(4):  # equal file names in each folder, as a copied table may have
+        spark.range(2000).coalesce(1).write.parquet(f"{path}/day={day}")
+        folder = os.path.join(path, f"day={day}")
+        part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
+        os.rename(os.path.join(folder, part), os.path.join(folder, "rows.parquet"))
+    kept = sample_purchases(spark.read.parquet(path), fraction=0.1).collect()
+    places = [{r.id for r in kept if r.day == day} for day in range(4)]
+    assert all(places) and len(set(map(frozenset, places))) == 4
+
+
 def test_fields_are_found_at_any_depth(spark):
     deep = 1
     for _ in range(40):
