@@ -24,6 +24,8 @@ BLOCKS_PER_SOURCE = 2048
 #: The blocks of all sources together; with very many sources each gets fewer.
 MAX_BLOCKS = 1 << 18
 MAX_REPEATS = 2
+#: Draws of a source's last blocks, of which the closest counts; large sources meet their target at the first.
+DRAWS = 16
 
 
 def repeating_weights(sources: list[str | None]) -> list[float]:
@@ -62,7 +64,7 @@ def mix_plan(
     point, null last), with no document more than twice.
 
     Null texts have size 0 and follow their block. A source's words miss the
-    target by less than the smallest block that was left out. Repeated rows fall
+    target by no more than any exchange of two blocks could mend. Repeated rows fall
     into one block. Runs with the same input and seed agree.
     """
     spark = docs.sparkSession
@@ -137,19 +139,40 @@ def _drawn_blocks(sizes: np.ndarray, target: float, rng: np.random.Generator) ->
     total = int(sizes.sum())
     if not total:
         return np.zeros(0, np.int64)
-    passes = int(target // total)
+    passes = min(int(target // total), MAX_REPEATS)
     out = [rng.permutation(len(sizes)) for _ in range(passes)]
-    rest, last = target - passes * total, []
-    for block in rng.permutation(len(sizes)).tolist():
-        if sizes[block] <= rest:
-            last.append(block)
-            rest -= int(sizes[block])
-    left = np.setdiff1d(np.arange(len(sizes)), last)
-    if len(left) and passes < MAX_REPEATS:
-        nearest = left[np.argmin(sizes[left])]
-        if sizes[nearest] < 2 * rest:
-            last.append(int(nearest))
-    return np.concatenate([*out, np.array(last, np.int64)])
+    rest, last = target - passes * total, np.zeros(0, np.int64)
+    for _ in range(DRAWS if passes < MAX_REPEATS else 0):
+        drawn = _filling(sizes, rest, rng)
+        last = min(last, drawn, key=lambda blocks: abs(rest - sizes[blocks].sum()))
+        if abs(rest - sizes[last].sum()) <= target / 1000:
+            break
+    return np.concatenate([*out, last])
+
+
+def _filling(sizes: np.ndarray, wanted: float, rng: np.random.Generator) -> np.ndarray:
+    """Blocks that hold about ``wanted`` words: drawn at random, then exchanged as long as that comes closer.
+
+    A step takes one block in, one out or both, whichever leaves the smallest gap.
+    """
+    order = rng.permutation(len(sizes))
+    taken = np.zeros(len(sizes), bool)
+    taken[order] = np.cumsum(sizes[order]) <= wanted
+    size = np.append(sizes, 0)  # the last place stands for no block
+    while True:
+        gap = wanted - sizes[taken].sum()
+        inside, outside = (np.append(np.flatnonzero(which), len(sizes)) for which in (taken, ~taken))
+        outside = outside[np.argsort(size[outside], kind="stable")]
+        best = size[inside] + gap
+        above = np.minimum(np.searchsorted(size[outside], best), len(outside) - 1)
+        near = np.stack([above, np.maximum(above - 1, 0)])
+        left = np.abs(best - size[outside[near]])
+        side, place = np.unravel_index(np.argmin(left), left.shape)
+        if left[side, place] >= abs(gap):
+            return order[taken[order]]
+        for block, state in ((inside[place], False), (outside[near[side, place]], True)):
+            if block < len(sizes):
+                taken[block] = state
 
 
 def _split(counts: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:

@@ -67,9 +67,10 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
         .limit(rows)
     )
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
     sample = (
-        docs.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
-        .select("labelled_id", "good", "toxic", F.col("text").cast("string").alias("text"))
+        texts.join(F.broadcast(picked), F.col("id") == F.col("labelled_id"))
+        .select("labelled_id", "good", "toxic", "text")
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "text")
         .toArrow()
         .combine_chunks()

@@ -20,8 +20,8 @@ from shelfwise.llm import words as w
 from shelfwise.llm.arrow import map_texts
 from shelfwise.plans.lineage import cut_lineage
 
-#: At most this many good documents are counted for the target model, picked by a hash of their doc_id.
-TARGET_ROWS = 20_000
+#: The ids of good documents are sent to every executor only up to this many; beyond it both sides are shuffled.
+BROADCAST_IDS = 1_000_000
 #: A document's log weight is that of this many of its n-grams on average, so that length alone earns no place.
 REFERENCE_NGRAMS = 200
 
@@ -44,9 +44,11 @@ def resampled(docs: DataFrame, labels: DataFrame, share: float | None = None, se
     judged = judged.agg(F.min(F.expr("quality = 1 AND coalesce(toxic, 0) = 0")).alias("good"))
     if share is None:
         share = judged.agg(F.avg(F.col("good").cast("int"))).first()[0]
-    good = judged.where("good").orderBy(F.xxhash64("good_id"), "good_id").limit(TARGET_ROWS).select("good_id")
+    good = judged.where("good").select("good_id")
+    if good.count() <= BROADCAST_IDS:
+        good = F.broadcast(good)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    marked = texts.join(F.broadcast(good), F.col("doc_id") == F.col("good_id"), "left")
+    marked = texts.join(good, F.col("doc_id") == F.col("good_id"), "left")
     counts = marked.select("text", F.isnotnull("good_id").alias("good")).mapInArrow(_counted, _COUNTED)
     ratios = _log_ratios(counts.groupBy("bucket").agg(F.sum("target").alias("target"), F.sum("raw").alias("raw")).toArrow())
 

@@ -2,8 +2,8 @@
 
 Three patterns find credentials by their form. A long mixed token without such
 a form may be one too; whether it is depends on the corpus. A value that
-repositories of several owners hold is an example that people copy, while a
-value that one owner alone holds looks live. The second kind is reported too.
+repositories of several owners hold is an example that people copy, and so is one that stands in very many
+repositories of one owner. Any other value looks live, and is reported too.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ BARE = (
     24,
 )
 
+#: A value in more repositories than this is an example, whoever owns them.
+LIVE_REPOSITORIES = 20
+
 
 def secret_spans(docs: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """The credentials of every document: doc_id, found, n_live, n_copied, one row each.
@@ -42,7 +45,7 @@ def secret_spans(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     end, owners, repositories) in order; positions count characters and ``end``
     is exclusive. ``owners`` and ``repositories`` say how many hold the same
     value anywhere in the corpus. ``n_live`` counts spans whose value has one
-    owner at most, ``n_copied`` the others.
+    owner at most and up to 20 repositories, ``n_copied`` the others.
 
     A null or empty text has no span. Rows without owner or repository hold
     values that nobody owns. Repeated rows agree, and count once as owners.
@@ -67,11 +70,13 @@ def secret_spans(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     )
     each = each.select("doc_id", "text_key", "span", F.col("span.value").alias("value")).distinct().join(holders, "value")
     full = F.struct("span.start", "span.place", "span.kind", "span.end", "owners", "repositories")
-    found = each.where(F.col("span.kind").isin([k for k, *_ in PATTERNS]) | (F.col("owners") <= 1))
+    looks_live = lambda owners, repositories: (owners <= 1) & (repositories <= LIVE_REPOSITORIES)
+    formed = F.col("span.kind").isin([k for k, *_ in PATTERNS])
+    found = each.where(formed | looks_live(F.col("owners"), F.col("repositories")))
     found = found.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
         F.array_sort(F.collect_list(full)).alias("found")
     )
-    live = F.size(F.filter("found", lambda s: s["owners"] <= 1))
+    live = F.size(F.filter("found", lambda s: looks_live(s["owners"], s["repositories"])))
     return (
         rows.join(found, F.expr("text_key = key AND doc_id <=> id"), "left")
         .withColumn("found", F.coalesce("found", F.array().cast(found.schema["found"].dataType)))
