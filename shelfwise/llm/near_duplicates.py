@@ -6,7 +6,9 @@ one or two of them, its centers, so a bucket's candidates grow with its members
 never with their pairs. Candidates are confirmed on the full shingle sets. Where a
 bucket also held dissimilar classes, two similar members may both have been
 compared with a stranger only: the members of such buckets get a second round
-with narrower buckets, which strangers rarely share. Two texts at the threshold
+with narrower buckets, which strangers rarely share. Where even those hold several
+groups, as in a large family of texts on one template, their members are joined on
+their rarest shingles, which finds every link between them. Two texts at the threshold
 stay unlinked with a probability of about one in ten thousand, less above it.
 """
 
@@ -74,13 +76,18 @@ def _groups(docs: DataFrame, similarity_percent: int) -> DataFrame:
     strange = stars.join(first.where("similar"), ["node", "center"], "left_anti").select("bucket").distinct()
     mixed = stars.join(strange, "bucket")
     mixed = mixed.select("node").union(mixed.select("center")).distinct()
-    finer = sets.join(mixed, "node").mapInArrow(_narrow_buckets, _NARROW).select("node", "size", F.explode("buckets").alias("bucket"))
+    finer = _stored(spark, sets.join(mixed, "node").mapInArrow(_narrow_buckets, _NARROW), "shingle-narrow-buckets")
+    finer = finer.select("node", "size", F.explode("buckets").alias("bucket"))
     finer = finer.withColumn("order", F.xxhash64("node", "bucket"))
     again = _pairs(_stars(finer, similarity_percent, "first", "last")).join(first, ["node", "center"], "left_anti")
     second = _confirmed(again, sets, similarity_percent)
 
     links = first.union(second).where("similar").select(F.col("node").alias("a"), F.col("center").alias("b"))
-    groups = leads.join(connected_components(links), "node", "left")
+    found = connected_components(links)
+    crowded = sets.join(_still_mixed(finer, found), "node")
+    last = _confirmed(_rarest_shared(crowded, similarity_percent), sets, similarity_percent).where("similar")
+    links = found.union(cut_lineage(last.select("node", "center")))
+    groups = leads.join(connected_components(links.toDF("a", "b")), "node", "left")
     names = groups.groupBy(F.coalesce("component", "node").alias("component")).agg(F.min("least_id").alias("group_id"))
     named = groups.select("node", F.coalesce("component", "node").alias("component")).join(names, "component")
     return (
@@ -128,6 +135,45 @@ def _pairs(stars: DataFrame) -> DataFrame:
     return stars.where("possible").select("node", "center").distinct()
 
 
+def _still_mixed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes, with their groups so far, of buckets in which two nodes of different groups may not have met: node, component."""
+    grouped = members.join(found, "node", "left").select("node", "bucket", F.coalesce("component", "node").alias("component"))
+    several = grouped.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.min("component").alias("least"), F.max("component").alias("most")
+    )
+    # with up to three members, the two centers have met everyone
+    several = several.where("members > 3 AND least < most").select("bucket")
+    return grouped.join(several, "bucket").select("node", "component").distinct()
+
+
+def _rarest_shared(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (node, center) of different groups in ``sets`` (node, shingles, component) that can reach the similarity.
+
+    Of n shingles a similar set has at least ``percent``. So two similar sets, each ordered by how
+    many sets hold a shingle, share one among the few rarest that the rest leaves over. The group that
+    holds a shingle most often stands on one side of the join only: copies are not compared with each other.
+    """
+    each = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    order = F.array_sort(F.collect_list(F.struct("holders", "shingle")))
+    ranked = each.join(shared, "shingle").groupBy("node", "component", "size").agg(order.alias("shared"))
+    # shingles that no other set holds are the rarest: they come first and match nothing
+    ranked = ranked.withColumn("alone", F.expr("size - size(shared)"))
+    rarest = F.expr(f"slice(shared, 1, greatest(0, size - CAST(ceil({percent} * size / 100) AS INT) + 1 - alone))")
+    rare = cut_lineage(
+        ranked.select("node", "component", "size", "alone", F.posexplode(rarest).alias("at", "item"))
+        .select("node", "component", F.expr("size - alone - at").alias("rest"), "size", "item.shingle")
+    )
+    often = rare.groupBy("shingle", "component").count().groupBy("shingle")
+    often = often.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
+    fewer = rare.join(often.where("groups > 1"), "shingle").where("component <> main").drop("main", "groups")
+    a, b = fewer.alias("a"), rare.alias("b")
+    # ``rest`` counts a set's shingles from the common one on: no more can be common when it is the first
+    enough = f"{100 + percent} * least(a.rest, b.rest) >= {percent} * (a.size + b.size)"
+    met = a.join(b, F.expr(f"a.shingle = b.shingle AND a.component <> b.component AND {enough}"))
+    return met.select(F.least("a.node", "b.node").alias("node"), F.greatest("a.node", "b.node").alias("center")).distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Whether each pair (node, center) reaches the similarity on its full shingle sets."""
     a = sets.select("node", F.col("shingles").alias("a"))
