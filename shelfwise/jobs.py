@@ -25,7 +25,7 @@ from shelfwise.operators import (
     stock,
     timeline,
 )
-from shelfwise.plans import ingest, report, stock_merge, upsert
+from shelfwise.plans import ingest, monthly_close, report, stock_merge, upsert
 from shelfwise.plans.lineage import fresh_location
 from shelfwise.sources import purchase_files, stock_files
 from shelfwise.sources.tables import load_table, read_purchases, read_stock
@@ -478,9 +478,31 @@ def stock_movement_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
     return stock.stock_movement_reconciliation(_p(spark, tables_dir), levels)
 
 
+def allocate_stock_to_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's stock shared out among its shops in proportion to their sales, in whole units."""
+    return stock.allocate_stock_to_shops(_p(spark, tables_dir), _s(spark, tables_dir))
+
+
+def restock_order_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units to order of each product so that stock covers four weeks at the latest rate of sales."""
+    return stock.restock_order_plan(_p(spark, tables_dir), stock_files.current_stock(_sf(spark, tables_dir)))
+
+
+def shop_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days without sales in shops that usually sell: closed shops, broken tills or missing data."""
+    return timeline.shop_outages(_p(spark, tables_dir))
+
+
 # Jobs that write tables under the session's checkpoint folder.
 
 
+def close_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book all purchases by month in a new table, late ones in a month still open; return the months."""
+    target = fresh_location(spark, "monthly_revenue")
+    monthly_close.book_new_files(_p(spark, tables_dir), target)
+    return monthly_close.monthly_revenue(spark, target)
+
+
 def repair_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write purchases with their gaps filled from like sales, by file date; return what was written."""
     path = fresh_location(spark, "repaired_purchases")

@@ -146,3 +146,48 @@ def stock_movement_reconciliation(p: DataFrame, levels: DataFrame) -> DataFrame:
         units_sold.alias("units_sold"),
         (F.col("quantity").cast("long") - F.col("previous.quantity") + units_sold).alias("unexplained_change"),
     )
+
+
+def allocate_stock_to_shops(p: DataFrame, s: DataFrame) -> DataFrame:
+    """Each product's stock shared out among the shops that sell it, in whole units.
+
+    Columns: product_id, shop_id, units_sold and allocated_units. A shop first
+    gets the whole part of its share by sales. The units left go one each to the
+    largest remainders, ties to the lower shop_id, so that a product's units add
+    up to its stock. Products without stock or sales have no rows.
+    """
+    sold = p.where("product_id IS NOT NULL AND shop_id IS NOT NULL")
+    sold = sold.groupBy("product_id", "shop_id").agg(_units().alias("units_sold"))
+    held = stock_held(s).where("quantity_held > 0").select("product_id", "quantity_held")
+    # a product has one row per shop here, however many units it sells
+    product = Window.partitionBy("product_id")
+    shares = sold.join(held, "product_id").withColumn("total", F.sum("units_sold").over(product))
+    shares = shares.withColumn("part", F.expr("CAST(quantity_held AS DECIMAL(19, 0)) * CAST(units_sold AS DECIMAL(19, 0))"))
+    shares = shares.withColumn("whole", F.expr("part div total")).withColumn("remainder", F.expr("part % total"))
+    left = F.col("quantity_held") - F.sum("whole").over(product)
+    place = F.row_number().over(product.orderBy(F.desc("remainder"), "shop_id"))
+    return shares.withColumn("left", left).withColumn("place", place).select(
+        "product_id", "shop_id", "units_sold", (F.col("whole") + (F.col("place") <= F.col("left")).cast("long")).alias("allocated_units")
+    )
+
+
+def restock_order_plan(p: DataFrame, current: DataFrame, days: int = 28) -> DataFrame:
+    """Units to order so that stock covers as many days as the latest ``days`` of sales.
+
+    ``current`` has one row per product: product_id, quantity, as_of; a level
+    holds at the end of its day. Columns: product_id, as_of, available_units (the
+    level less what was sold since, below 0 if more was sold than held),
+    expected_units and order_units, for products that need an order. Purchases
+    without a time, or timed after their file's date, are left out.
+    """
+    sold = p.where("product_id IS NOT NULL AND purchased_at IS NOT NULL").withColumn("day", utc_date())
+    sold = sold.where("NOT coalesce(day > file_date, false)").groupBy("product_id", "day").agg(_units().alias("units"))
+    recent = F.col("day") > F.date_sub(sold.select(F.max("day")).scalar(), days)
+    since = F.coalesce(F.sum(F.when(F.col("day") > F.col("as_of"), F.col("units"))), F.lit(0))
+    expected = F.coalesce(F.sum(F.when(recent, F.col("units"))), F.lit(0))
+    plan = current.join(sold, "product_id", "left").groupBy("product_id", "as_of", "quantity").agg(
+        since.alias("since"), expected.alias("expected_units")
+    )
+    available = F.col("quantity").cast("long") - F.col("since")
+    plan = plan.withColumn("available_units", available).withColumn("order_units", F.col("expected_units") - available)
+    return plan.where("order_units > 0").select("product_id", "as_of", "available_units", "expected_units", "order_units")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import area_of, money, percent, revenue, unit_price, utc_date, week_start
+from shelfwise.functions import area_of, exact_ratio, money, percent, revenue, unit_price, utc_date, week_start
 from shelfwise.operators.ranking import desc_then_key, top_n_per_group
 
 def _units():
@@ -119,3 +119,41 @@ def product_price_history(p: DataFrame) -> DataFrame:
         prev.cast("double").alias("previous_modal_price"),
         F.coalesce(F.col("_modal") != prev, F.lit(False)).alias("price_changed"),
     )
+
+
+def shop_outages(p: DataFrame, least_expected: int = 5) -> DataFrame:
+    """Runs of days without a sale in a shop that would usually have sold ``least_expected`` units or more.
+
+    Columns: shop_id, first_day, last_day and expected_units: the shop's share of
+    all units times the units that all shops sold on those days. A run may begin
+    or end the period. Purchases timed after their file's date are left out.
+
+    Sales are reduced to one row per shop and day; what all shops sold in a run
+    is the difference of two running totals, so days without sales need no rows.
+    """
+    timed = _timed(p).where("shop_id IS NOT NULL").select("shop_id", utc_date().alias("day"), "file_date")
+    sold = timed.where("NOT coalesce(day > file_date, false)").groupBy("shop_id", "day").agg(_units().alias("units"))
+    # one row per day of the period, so one task can add them up
+    days = sold.groupBy("day").agg(F.sum("units").alias("all_units"))
+    days = days.withColumn("upto", F.sum("all_units").over(Window.orderBy("day")))
+    days = days.select("day", "upto", (F.col("upto") - F.col("all_units")).alias("before"))
+    first, last, everything = (days.select(F.max(c) if c != "first" else F.min("day")).scalar() for c in ("first", "day", "upto"))
+
+    shops = sold.groupBy("shop_id").agg(F.sum("units").alias("units"))
+    none = F.lit(0).cast("long")
+    opening = shops.select("shop_id", none.alias("units"), F.date_sub(first, 1).alias("day"), none.alias("upto"), none.alias("before"))
+    marks = sold.join(days, "day").unionByName(opening)
+    shop = Window.partitionBy("shop_id")
+    following = shop.orderBy("day")
+    runs = marks.select(
+        "shop_id",
+        F.date_add("day", 1).alias("first_day"),
+        F.date_sub(F.coalesce(F.lead("day").over(following), F.date_add(last, 1)), 1).alias("last_day"),
+        (F.coalesce(F.lead("before").over(following), everything) - F.col("upto")).cast("decimal(18,0)").alias("missed"),
+        F.sum("units").over(shop).cast("decimal(18,0)").alias("shop_units"),
+        everything.alias("everything"),
+    )
+    usual = F.col("missed") * F.col("shop_units")
+    return runs.where("first_day <= last_day").where(usual >= F.col("everything") * least_expected).select(
+        "shop_id", "first_day", "last_day", exact_ratio(usual, "everything", 1).alias("expected_units")
+    )

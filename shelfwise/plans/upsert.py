@@ -1,6 +1,6 @@
 """Keep per-product totals current by merging each file date into a totals table.
 
-Each merge reads only the purchases of file dates not merged before (a
+Each run reads only the purchases of file dates not merged before (a
 partition-pruned read when purchases are partitioned by file_date), reduces
 them to one row per product, and merges that with the current totals: units
 and the exact revenue add up, first and last file dates take the min and
@@ -47,16 +47,21 @@ def _pending(p: DataFrame, target: str) -> DataFrame:
     return p.select("file_date").distinct().join(ledger.select("file_date"), "file_date", "left_anti")
 
 
-def _merge(new: DataFrame, dates: DataFrame, target: str, before: str | None, seq: int) -> str:
-    """Add the purchases ``new``, all those of ``dates``, to version ``before``; return the new version."""
-    spark = new.sparkSession
-    batch = new_batch_id()
-    reduced = new.groupBy("product_id").agg(
+def _reduced(p: DataFrame, dates: DataFrame, *keys: str) -> DataFrame:
+    """The totals per product (and ``keys``) of the purchases of ``dates``."""
+    # distinct file dates, at most one per day of the period: a bounded broadcast
+    return p.join(F.broadcast(dates), "file_date", "left_semi").groupBy("product_id", *keys).agg(
         F.count(F.lit(1)).alias("units"),
         revenue().cast("decimal(38,6)").alias("revenue"),
         F.min("file_date").alias("first_file_date"),
         F.max("file_date").alias("last_file_date"),
     )
+
+
+def _merge(reduced: DataFrame, dates: DataFrame, target: str, before: str | None, seq: int) -> str:
+    """Add ``reduced``, the totals of ``dates``, to version ``before``; return the new version."""
+    spark = reduced.sparkSession
+    batch = new_batch_id()
     merged = _version(spark, target, before).unionByName(reduced).groupBy("product_id").agg(
         F.sum("units").alias("units"),
         F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
@@ -76,22 +81,29 @@ def merge_file_dates(p: DataFrame, target: str, dates: list | None = None) -> No
     if pending.isEmpty():
         return
     before, seq = _newest(p.sparkSession, target)
-    # pending holds distinct file dates, at most one per day of the period: a bounded broadcast
-    _merge(p.join(F.broadcast(pending), "file_date", "left_semi"), pending, target, before, seq + 1)
+    _merge(_reduced(p, pending), pending, target, before, seq + 1)
 
 
 def merge_one_date_at_a_time(p: DataFrame, target: str) -> None:
     """Merge pending file dates one by one, in ascending order (one commit each).
 
-    Each step reads one date's purchases only; the list of dates has at most
-    one entry per day.
+    One pass over the purchases writes each date's totals; every step reads its
+    own date's. The list of dates has at most one entry per day.
     """
     spark = p.sparkSession
     batch, seq = _newest(spark, target)
-    for row in _pending(p, target).orderBy("file_date").collect():
+    pending = _pending(p, target)
+    dates = [row["file_date"] for row in pending.orderBy("file_date").collect()]
+    if not dates:
+        return
+    daily = os.path.join(target, "daily", new_batch_id())
+    _reduced(p, pending, "file_date").hint("rebalance", "file_date").write.partitionBy("file_date").parquet(daily)
+    totals = spark.read.schema(STATE_SCHEMA + ", file_date date").parquet(daily)
+    for date in dates:
         seq += 1
-        day = F.lit(row["file_date"])
-        batch = _merge(p.filter(F.col("file_date") == day), spark.range(1).select(day.alias("file_date")), target, batch, seq)
+        day = F.lit(date)
+        of_day = totals.filter(F.col("file_date") == day).drop("file_date")
+        batch = _merge(of_day, spark.range(1).select(day.alias("file_date")), target, batch, seq)
 
 
 def product_totals(spark, target: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.operators import duckdb_sql
-from shelfwise.plans import ingest, report, stock_merge, upsert
+from shelfwise.plans import ingest, monthly_close, report, stock_merge, upsert
 from shelfwise.sources.purchase_files import purchases_from_files
 from shelfwise.sources.stock_files import current_stock
 from shelfwise.sources.tables import load_table
@@ -69,6 +69,23 @@ def test_stock_merge_in_steps_equals_all_at_once(spark, data_root):
     assert_same_rows(stepped, spark_rows(current_stock(files)))
 
 
+def test_closed_months_stay_as_booked(spark, data_root):
+    """Files loaded month by month give what one load gives, and leave closed months alone."""
+    p = load_table(spark, os.path.join(data_root, "sf0.001"), "purchases")
+    target, at_once = scratch(), scratch()
+    closed = {}
+    for until in ("2000-01-01", *(str(r[0]) for r in p.select(F.last_day("file_date")).distinct().orderBy(F.last_day("file_date")).collect())):
+        monthly_close.book_new_files(p.where(F.col("file_date") <= F.lit(until).cast("date")), target)
+        booked = {(r["month"], r["shop_id"]): tuple(r) for r in monthly_close.monthly_revenue(spark, target).collect()}
+        open_from = until[:8] + "01"
+        assert closed == {key: row for key, row in booked.items() if key in closed}
+        closed = {key: row for key, row in booked.items() if str(key[0]) < open_from}
+    monthly_close.book_new_files(p, target)
+    monthly_close.book_new_files(p, at_once)
+    assert closed
+    assert_same_rows(spark_rows(monthly_close.monthly_revenue(spark, target)), spark_rows(monthly_close.monthly_revenue(spark, at_once)))
+
+
 def test_upsert_matches_recount(spark, data_root):
     tables = os.path.join(data_root, "odd")
     assert_same_rows(
