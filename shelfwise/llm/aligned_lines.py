@@ -1,7 +1,8 @@
 """Removal of blocks of lines that an earlier document already has, by pairwise alignment.
 
 Lines are hashed, and every document is paired with the earliest holder of each
-of its shared lines, so a line with n holders makes n - 1 pairs at most. Each
+of its shared lines, so a line with n holders makes n - 1 pairs at most. A short
+line counts together with those after it, up to four words. Each
 pair is aligned by patience diff: lines that both texts have once mark the course,
 in the longest order common to both, and grow into blocks of equal lines. Where no
 such line is left, a longest common subsequence is matched. The later document loses
@@ -22,8 +23,10 @@ from shelfwise.llm import words as w
 from shelfwise.llm.arrow import lists, longs, map_texts
 from shelfwise.plans.lineage import fresh_location
 
-#: Lines with fewer words open no pair and go only inside a longer block.
-MIN_LINE_WORDS = 4
+#: Blocks with fewer words stay.
+MIN_BLOCK_WORDS = 4
+#: The lowest bits of a line's hash, which hold its number of words, MIN_BLOCK_WORDS at most.
+_WORD_BITS = 7
 
 
 def without_aligned_lines(docs: DataFrame) -> DataFrame:
@@ -59,9 +62,11 @@ def _cleaned(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("text_key"),
     )
     lined = _stored(spark, map_texts(docs, _hashed_lines, _HASHED), "line-hashes")
-    lined = lined.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key").alias("doc"), "lines").distinct()
-    opening = F.array_distinct(F.filter("lines", lambda line: line.bitwiseAND(1) == 1))
-    each = lined.select("doc", F.explode(opening).alias("line"))
+    doc = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key").alias("doc")
+    lined = lined.select(doc, "lines", "short_runs").distinct()
+    long_lines = F.filter("lines", lambda line: line.bitwiseAND(_WORD_BITS) == MIN_BLOCK_WORDS)
+    each = lined.select("doc", F.explode(F.array_union(long_lines, "short_runs")).alias("line"))
+    lined = lined.drop("short_runs")
     holders = each.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).where("holders > 1")
     pairs = each.join(holders, "line").where("doc <> first").select("doc", "first").distinct()
     earlier = lined.select(F.col("doc").alias("first"), F.col("lines").alias("earlier"))
@@ -80,17 +85,24 @@ def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-_HASHED = "doc_id long, text_key long, lines array<long>"
+_HASHED = "doc_id long, text_key long, lines array<long>, short_runs array<long>"
 
 
 def _hashed_lines(part: pa.RecordBatch) -> pa.RecordBatch:
-    """A hash of each line, odd where the line has enough words to open a pair."""
+    """A hash of each line, and one of each short line with the lines after it that make up enough words."""
     texts = w.text_array(part.column("text"))
     spans, found = w.lines(texts), w.words(texts)
-    count = np.searchsorted(found.starts, spans.ends) - np.searchsorted(found.starts, spans.starts)
-    hashed = w.hashes(texts, spans) & ~np.uint64(1) | (count >= MIN_LINE_WORDS).astype(np.uint64)
+    before = np.searchsorted(found.starts, np.append(spans.starts, len(texts.data)))
+    count = np.diff(before)
+    hashed = w.hashes(texts, spans) & ~np.uint64(_WORD_BITS) | np.minimum(count, MIN_BLOCK_WORDS).astype(np.uint64)
+    short = np.flatnonzero((count > 0) & (count < MIN_BLOCK_WORDS))
+    end = np.searchsorted(before, before[short] + MIN_BLOCK_WORDS)
+    inside = end <= spans.first[spans.owner()[short] + 1]
+    short, end = short[inside], end[inside]
+    runs = w.Spans(spans.starts[short], spans.ends[end - 1], np.searchsorted(short, spans.first))
     return pa.RecordBatch.from_arrays(
-        [part.column("doc_id"), part.column("text_key"), lists(hashed, spans.first)], ["doc_id", "text_key", "lines"]
+        [part.column("doc_id"), part.column("text_key"), lists(hashed, spans.first), lists(w.hashes(texts, runs), runs.first)],
+        ["doc_id", "text_key", "lines", "short_runs"],
     )
 
 
@@ -109,7 +121,7 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def common_blocks(earlier: list[int], later: list[int]) -> list[int]:
-    """Places in ``later`` of the blocks that patience diff aligns; each block holds an odd line."""
+    """Places in ``later`` of the blocks that patience diff aligns and that have enough words."""
     matched = bytearray(len(later))
     open_parts = [(0, len(earlier), 0, len(later))]
     while open_parts:
@@ -137,7 +149,7 @@ def common_blocks(earlier: list[int], later: list[int]) -> list[int]:
         end = at
         while end < len(later) and matched[end]:
             end += 1
-        if any(line & 1 for line in later[at:end]):
+        if sum(line & _WORD_BITS for line in later[at:end]) >= MIN_BLOCK_WORDS:
             out.extend(range(at, end))
         at = end + 1
     return out
