@@ -1,11 +1,11 @@
 """Quality rules: fixed limits on text statistics and a calibrated n-gram classifier.
 
 The classifier is a logistic regression on the hashed words and three-byte
-sequences of a text, each side averaged over the text. It learns from labelled
-documents; a second fit on labelled documents that it has not seen turns its
-score into a probability (Platt scaling), which is held against a fixed limit.
-A few insults hardly move an average over a long text, so words that mark
-labelled texts as toxic are learnt too, and one of them rejects a text.
+sequences of a text, each side averaged over the text. A few insults hardly move
+an average over a long text, so words that mark labelled texts as toxic are learnt
+too, and whether a text has one is a feature of its own. A second fit on labelled
+documents that neither has seen turns both into a probability (Platt scaling),
+which is held against a fixed limit.
 """
 
 from __future__ import annotations
@@ -15,14 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm import words as w
-from shelfwise.llm.arrow import longs, map_texts
+from shelfwise.llm.arrow import lists, longs, map_texts
 
 #: At most this many labelled documents are learnt from; they are picked by a hash of their doc_id.
 TRAINING_ROWS = 2000
+#: The same for the words that mark toxic texts, which are counted on the executors.
+WORD_ROWS = 20_000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MIN_PROBABILITY = 0.5
@@ -35,23 +38,20 @@ _SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 
 @dataclass
 class QualityModel:
-    """Weights of the hashed features, the line that turns a score into log odds of good quality, and hashes of toxic words."""
+    """Weights of the hashed features, hashes of toxic words, and the line that turns both into log odds of good quality."""
 
     weights: np.ndarray
-    slope: float
-    offset: float
     toxic_words: np.ndarray
+    line: np.ndarray
 
     def probability(self, texts: w.Texts) -> np.ndarray:
+        features = np.stack([_scores(texts, self.weights), _marked(texts, self.toxic_words), np.ones(len(texts))], axis=1)
         with np.errstate(over="ignore"):
-            good = 1 / (1 + np.exp(-(self.slope * _scores(texts, self.weights) + self.offset)))
-        owner, hashed = _lowered_words(texts)
-        good[owner[np.isin(hashed, self.toxic_words)]] = 0
-        return good
+            return 1 / (1 + np.exp(-(features @ self.line)))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel | None:
-    """Learn from at most ``rows`` documents with a quality of 0 or 1 or a toxic of 1 in ``labels``.
+    """Learn from at most ``rows`` documents with a quality of 0 or 1 or a toxic of 1 in ``labels``, toxic words from WORD_ROWS.
 
     ``labels`` needs doc_id and quality and may have toxic. Good is what has
     quality 1 and is not toxic.
@@ -59,36 +59,42 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Qual
     limits then decide alone. Texts without a word teach nothing.
     """
     toxic = F.expr("coalesce(toxic, 0) = 1") if "toxic" in labels.columns else F.lit(False)
-    picked = (
+    known = (
         labels.select(F.col("doc_id").alias("labelled_id"), "quality", toxic.alias("toxic"))
         .where("labelled_id IS NOT NULL AND (quality IN (0, 1) OR toxic)")
         .groupBy("labelled_id")
         .agg(F.min(F.expr("int(quality <=> 1 AND NOT toxic)")).alias("good"), F.max(F.expr("int(toxic)")).alias("toxic"))
+        .withColumn("held", F.expr("pmod(xxhash64(labelled_id, 'held'), 4) = 3"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
-        .limit(rows)
     )
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string").alias("text"))
-    sample = (
-        texts.join(F.broadcast(picked), F.col("id") == F.col("labelled_id"))
-        .select("labelled_id", "good", "toxic", "text")
-        .orderBy(F.xxhash64("labelled_id"), "labelled_id", "text")
-        .toArrow()
-        .combine_chunks()
-    )
+    labelled = lambda most: texts.join(F.broadcast(known.limit(most)), F.expr("id = labelled_id")).drop("id")
+    toxic_words = _toxic_words(labelled(max(rows, WORD_ROWS)).where("NOT held"))
+
+    def described(part: pa.RecordBatch) -> pa.RecordBatch:
+        block = w.text_array(part.column("text"))
+        row, bucket, share = _features(block)
+        first = np.searchsorted(row, np.arange(len(block) + 1))
+        columns = {name: part.column(name) for name in ("labelled_id", "good", "held")}
+        columns |= {"marked": pa.array(_marked(block, toxic_words)), "bucket": lists(bucket, first), "share": lists(share, first)}
+        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    id_type = known.schema["labelled_id"].dataType.simpleString()
+    schema = f"labelled_id {id_type}, good int, held boolean, marked boolean, bucket array<int>, share array<double>"
+    sample = map_texts(labelled(rows), described, schema).orderBy("labelled_id", F.xxhash64("bucket", "share")).toArrow()
     if not sample.num_rows:
         return None
-    good = sample.column("good").to_numpy().astype(float)
-    texts = [w.text_array(part.column("text")) for part in w.blocks(sample.to_batches()[0], "text")]
-    features = [_features(part) for part in texts]
-    row = np.concatenate([f[0] + k for f, k in zip(features, np.cumsum([0, *(f[3] for f in features)]), strict=False)])
-    bucket, share = (np.concatenate([f[k] for f in features]) for k in (1, 2))
-    held = np.arange(len(good)) % 4 == 3
+    sample = sample.combine_chunks()
+    good, held, marked = (sample.column(name).to_numpy().astype(float) for name in ("good", "held", "marked"))
+    held = held > 0
     if min(good[~held].sum(), (1 - good[~held]).sum(), good[held].sum(), (1 - good[held]).sum()) == 0:
         return None
+    row = np.repeat(np.arange(len(good)), pc.list_value_length(sample.column("bucket")).to_numpy())
+    bucket, share = (pc.list_flatten(sample.column(name)).to_numpy() for name in ("bucket", "share"))
     weights = _fit(row, bucket, share, good, ~held)
     score = np.bincount(row, weights=weights[bucket] * share, minlength=len(good))
-    slope, offset = _calibrate(score[held], good[held])
-    return QualityModel(weights.astype(np.float32), slope, offset, _toxic_words(texts, sample.column("toxic").to_numpy()))
+    line = _calibrate(np.stack([score, marked, np.ones(len(good))], axis=1)[held], good[held])
+    return QualityModel(weights.astype(np.float32), toxic_words, line)
 
 
 def quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -99,7 +105,7 @@ def quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     n_dup_lines (lines with a word that equal an earlier line), n_repeat_words
     (words in three-word sequences that the text has twice or more), base_failed
     (under 50 words, or over half of them repeated), probability (of good
-    quality; 1 without a model, 0 with a toxic word) and kept. A null or empty
+    quality; 1 without a model) and kept. A null or empty
     text has zero in all counts and fails. Rows are judged one by one, so
     repeated rows agree.
     """
@@ -185,14 +191,14 @@ def _scores(texts: w.Texts, weights: np.ndarray) -> np.ndarray:
     )
 
 
-def _features(texts: w.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Row, bucket and share of each feature of each text, and the number of texts."""
+def _features(texts: w.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, bucket and share of each feature of each text, row by row."""
     of_words, of_grams, spans = _buckets(texts)
     sizes = np.diff(texts.offsets)
     row = np.concatenate([spans.owner(), np.repeat(np.arange(len(texts)), sizes)])
     cell, count = np.unique_counts(row * (2 * _BUCKETS) + np.concatenate([of_words, of_grams]))
     row, bucket = cell // (2 * _BUCKETS), (cell % (2 * _BUCKETS)).astype(np.int32)
-    return row, bucket, count / np.where(bucket < _BUCKETS, spans.counts()[row], sizes[row]), len(texts)
+    return row, bucket, count / np.where(bucket < _BUCKETS, spans.counts()[row], sizes[row])
 
 
 def _lowered_words(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -202,22 +208,29 @@ def _lowered_words(texts: w.Texts) -> tuple[np.ndarray, np.ndarray]:
     return spans.owner(), w.hashes(texts, spans)
 
 
-def _toxic_words(blocks: list[w.Texts], toxic: np.ndarray) -> np.ndarray:
+def _marked(texts: w.Texts, toxic_words: np.ndarray) -> np.ndarray:
+    """Whether each text has one of the words."""
+    owner, hashed = _lowered_words(texts)
+    return np.bincount(owner[np.isin(hashed, toxic_words)], minlength=len(texts)) > 0
+
+
+def _toxic_words(labelled: DataFrame) -> np.ndarray:
     """Hashes of the words whose texts are toxic in over half of all cases, by the lower end of Wilson's interval."""
-    found, marked, at = [], [], 0
-    for texts in blocks:
+
+    def distinct(part: pa.RecordBatch) -> pa.RecordBatch:
+        texts = w.text_array(part.column("text"))
         owner, hashed = _lowered_words(texts)
         order, same = w.grouped_order(owner, hashed)
         once = order[~same]
-        found.append(hashed[once])
-        marked.append(toxic[at + owner[once]])
-        at += len(texts)
-    words, place = np.unique(np.concatenate(found), return_inverse=True)
-    n = np.bincount(place)
-    share = np.bincount(place, weights=np.concatenate(marked)) / n
+        words = lists(hashed[once], np.searchsorted(owner[once], np.arange(len(texts) + 1)))
+        return pa.RecordBatch.from_arrays([part.column("toxic"), words], ["toxic", "words"])
+
+    each = map_texts(labelled.select("text", "toxic"), distinct, "toxic int, words array<long>").select("toxic", F.explode("words").alias("word"))
+    counted = each.groupBy("word").agg(F.count("*").alias("n"), F.avg("toxic").alias("share")).where("share > 0.5").toArrow()
+    n, share = (counted.column(name).to_numpy() for name in ("n", "share"))
     z = _CERTAINTY
     lowest = (share + z * z / (2 * n) - z * np.sqrt(share * (1 - share) / n + (z / (2 * n)) ** 2)) / (1 + z * z / n)
-    return words[lowest > 0.5]
+    return np.sort(counted.column("word").to_numpy()[lowest > 0.5]).view(np.uint64)
 
 
 def _fit(row, bucket, share, good, chosen, steps: int = 150, rate: float = 0.5) -> np.ndarray:
@@ -233,13 +246,12 @@ def _fit(row, bucket, share, good, chosen, steps: int = 150, rate: float = 0.5)
     return weights
 
 
-def _calibrate(score: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the log odds over ``score``, by Newton's method with a small ridge."""
-    x = np.stack([score, np.ones_like(score)], axis=1)
+def _calibrate(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of the features in the log odds of good quality, by Newton's method with a small ridge."""
     target = np.where(good > 0, (good.sum() + 1) / (good.sum() + 2), 1 / ((1 - good).sum() + 2))
-    line = np.zeros(2)
+    line = np.zeros(features.shape[1])
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-        line += np.linalg.solve(curve, x.T @ (target - p) - 1e-3 * line)
-    return float(line[0]), float(line[1])
+        p = 1 / (1 + np.exp(-np.clip(features @ line, -30, 30)))
+        curve = (features.T * (p * (1 - p))) @ features + 1e-3 * np.eye(len(line))
+        line += np.linalg.solve(curve, features.T @ (target - p) - 1e-3 * line)
+    return line
