@@ -20,6 +20,7 @@ from shelfwise.operators import (
     repair,
     retail,
     retail_sql,
+    sharing,
     shops,
     sketches,
     stock,
@@ -510,6 +511,13 @@ def repair_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, path, repair.repair_purchases(_p(spark, tables_dir)))
 
 
+def shareable_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write purchases with buyers' locations coarsened, for partners; return what was written."""
+    path = fresh_location(spark, "shareable_purchases")
+    sharing.write_shareable(_p(spark, tables_dir), path)
+    return _written(spark, path, sharing.shareable_purchases(_p(spark, tables_dir)))
+
+
 def ingest_purchase_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the raw purchase files into a new purchases table, each file once; return its rows."""
     return ingest.load_purchase_files(_pf(spark, tables_dir), fresh_location(spark, "purchase_load"))
