@@ -5,17 +5,22 @@ so a text's tokens are those of its stretches: the spaces before a word and the
 word, or a line feed and what follows it. The count at a prefix that ends with
 a stretch is the count at the stretch before plus its own tokens, and inside a
 stretch it is the count before it plus that of the stretch's beginning. The
-counts of all prefixes therefore come from encoding each distinct stretch once.
+counts of all prefixes therefore come from going through each distinct stretch once.
 
 Inside a stretch, dynamic programming gives the count at every character: of all
 pieces that can end a prefix, exactly one also stands beside the last piece of
-what is before it, and the count there is one more than before that piece.
-Questions about a budget or a truncated text are answered from these counts.
+what is before it, and the count there is one more than before that piece. Two
+pieces stand beside each other if no merge would have joined the end of one with
+the beginning of the other first; undoing their own merges, latest first, shows it.
+A text's tokens, and answers about a budget or a truncated text, are read from
+these counts.
 """
 
 from __future__ import annotations
 
 import functools
+import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +45,17 @@ class PrefixCounter:
         pieces = [self._model.id_to_piece(k) for k in range(self._model.get_piece_size())]
         crossing = any("\n" in p or "▁" in p.lstrip("▁") for p in pieces)
         plain = all(self._model.normalize(x) == "▁" + x.replace(" ", "▁") for x in ("  a \n ", "ﬁ ½　\t"))
-        self.splits = plain and not crossing
+        in_bytes = sum(map(self._model.is_byte, range(len(pieces)))) == 256
+        self.splits = plain and in_bytes and not crossing
         ordinary = lambda k: not (self._model.is_control(k) or self._model.is_unknown(k) or self._model.is_byte(k))
-        self._pieces = {p for k, p in enumerate(pieces) if ordinary(k)}
-        self._longest = max(map(len, self._pieces), default=1)
-        self._beside = functools.lru_cache(_REMEMBERED)(self._encoded_apart)
+        merged = sorted((-self._model.get_score(k), len(p), p) for k, p in enumerate(pieces) if ordinary(k))
+        # The order in which merges make the pieces; single characters are there from the start.
+        self._ranks = {p: rank if length > 1 else -1 for rank, (_, length, p) in enumerate(merged)}
+        self._longest = max(map(len, self._ranks), default=1)
+        # What pieces end with, and whether it is a piece itself.
+        self._ends = {p[k:]: p[k:] in self._ranks for p in self._ranks for k in range(len(p))}
+        self._halves = functools.cache(self._last_merge)
+        self._beside = functools.lru_cache(_REMEMBERED)(self._stay_apart)
 
     def count(self, text: str) -> int:
         """Tokens of one text, encoded as a whole."""
@@ -67,26 +78,59 @@ class PrefixCounter:
 
     def _inside(self, text: str, most: int | None) -> list[int]:
         """Tokens of every beginning of ``text``, which has all its spaces, the one that the model puts first included."""
-        text = text.replace(" ", "▁")
-        counts, last, over = [0], [""], 0
-        for end in range(1, len(text) + 1):
-            for begin in range(max(0, end - self._longest), end):
-                piece = text[begin:end]
-                if piece in self._pieces and self._beside(last[begin], piece):
-                    counts.append(counts[begin] + 1)
-                    last.append(piece)
-                    break
-            else:
-                counts.append(counts[-1] + len(text[end - 1].encode()))
-                last.append("")
-            over = over + 1 if most is not None and counts[-1] > most else 0
+        counts, over = [0], 0
+        for n in self._onward(text.replace(" ", "▁"), counts, [""]):
+            over = over + 1 if most is not None and n > most else 0
             if over > self._longest:
                 break
         return counts
 
-    def _encoded_apart(self, before: str, piece: str) -> bool:
-        """Whether the model leaves two neighbouring pieces as they are; a line feed keeps its own first space away."""
-        return self._model.encode("\n" + before + piece, out_type=str)[2:] == [p for p in (before, piece) if p]
+    def _onward(self, text: str, counts: list[int], last: list[str]) -> Iterator[int]:
+        """Take the counts of a text's first beginnings, and the last piece of each, on to the longer ones."""
+        ends, beside = self._ends, self._beside
+        for end in range(len(counts), len(text) + 1):
+            count, token = counts[-1] + len(text[end - 1].encode()), ""
+            for begin in range(end - 1, -1, -1):
+                piece = text[begin:end]
+                whole = ends.get(piece)
+                if whole is None:
+                    break
+                if whole and beside(last[begin], piece):
+                    count, token = counts[begin] + 1, piece
+                    break
+            counts.append(count)
+            last.append(token)
+            yield count
+
+    def _last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces whose merge makes ``piece``; None for a single character and for what no merges make."""
+        rank = self._ranks[piece]
+        for k in range(1, len(piece)):
+            left, right = piece[:k], piece[k:]
+            earlier = self._ranks.get(left, rank) < rank and self._ranks.get(right, rank) < rank
+            if earlier and self._made(left) and self._made(right) and self._unjoined(left, right, rank):
+                return left, right
+        return None
+
+    def _made(self, piece: str) -> bool:
+        return len(piece) == 1 or self._halves(piece) is not None
+
+    def _unjoined(self, left: str, right: str, before: int) -> bool:
+        """Whether no merge ranked under ``before`` joins two neighbouring pieces, or the parts they were made of."""
+        while self._ranks.get(left + right, before) >= before:
+            a, b = self._ranks[left], self._ranks[right]
+            if a < 0 and b < 0:
+                return True
+            # Of equal merges the left one comes first.
+            if a > b:
+                before, left = a, self._halves(left)[1]
+            else:
+                before, right = b + 1, self._halves(right)[0]
+        return False
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether ``piece`` is a token after the token ``before``, which is empty where no merge reaches back."""
+        return self._made(piece) and (not before or self._unjoined(before, piece, len(self._ranks)))
 
     def longest_within(self, stretch: str, leading: bool, most: int) -> int:
         """Characters of the longest beginning of a stretch that has at most ``most`` tokens."""
@@ -105,30 +149,29 @@ class PrefixCounter:
         counts = np.zeros(len(names), np.int32)
         counts[known] = self._known[1][at[known]]
         new = np.flatnonzero(~known)
-        counts[new] = self._encoded(texts, spans, leading, place[new])
+        counts[new] = self._counted(texts, spans, leading, place[new])
         if len(new) and len(self._known[0]) < _REMEMBERED:
             merged = np.concatenate([self._known[0], names[new]])
             order = np.argsort(merged)
             self._known = merged[order], np.concatenate([self._known[1], counts[new]])[order]
         return spans, counts[back]
 
-    def _encoded(self, texts: w.Texts, spans: w.Spans, leading: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Tokens of the stretches at ``place``.
-
-        The model puts a space before each text it is given. That is right for
-        the first stretch of a text and stands for the first space of a later
-        one, unless nothing follows that space; before a line feed it costs one
-        token more.
-        """
-        data, parts, extra = texts.data.tobytes(), [], np.zeros(len(place), np.int32)
-        for k, (a, b, first) in enumerate(zip(spans.starts[place].tolist(), spans.ends[place].tolist(), leading[place].tolist())):
-            if not first and data[a] == 32:
-                a += 1
-                extra[k] = -1 if a == b else 0
-            elif not first:
-                extra[k] = 1
-            parts.append(data[a:b].decode("utf-8", "replace"))
-        return np.array([len(x) for x in self._model.encode(parts, num_threads=1)], np.int32) - extra if parts else extra
+    def _counted(self, texts: w.Texts, spans: w.Spans, leading: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Tokens of the stretches at ``place``; the model puts a space before the first one of a text."""
+        data = texts.data.tobytes()
+        parts = [data[a:b].decode("utf-8", "replace") for a, b in zip(spans.starts[place].tolist(), spans.ends[place].tolist())]
+        if not self.splits:
+            return np.fromiter(map(self.count, parts), np.int32, len(parts))
+        parts = [("▁" * first + part).replace(" ", "▁") for part, first in zip(parts, leading[place].tolist())]
+        tokens, before, counts, last = np.zeros(len(parts), np.int32), "", [0], [""]
+        # In order, so that a beginning that several stretches share is gone through once.
+        for k in sorted(range(len(parts)), key=parts.__getitem__):
+            same = len(os.path.commonprefix((before, parts[k])))
+            del counts[same + 1 :], last[same + 1 :]
+            for _ in self._onward(parts[k], counts, last):
+                pass
+            tokens[k], before = counts[-1], parts[k]
+        return tokens
 
 
 def _stretches(texts: w.Texts) -> w.Spans:

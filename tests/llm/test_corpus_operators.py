@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.llm import (
@@ -21,6 +22,7 @@ from shelfwise.llm import (
     token_counts,
 )
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.words import text_array
 
 DOCS = "doc_id long, text string, source string, kept string, component_id long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -171,6 +173,18 @@ def test_token_counts_equal_whole_encoding(spark, empty):
     assert token_counts.token_counts(empty, path).count() == 0
 
 
+def test_counts_follow_from_the_merges_alone():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counter = token_counts.PrefixCounter(path)
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("abetinosr     \n-=1😀é") for _ in range(400)) for _ in range(50)]
+    texts += [" " * k + "x" for k in range(40)] + ["", "antidisestablishmentarianism 日本語テスト"]
+    want = [counter.count(text) for text in texts]
+    counter._model = None
+    spans, counts = counter.stretches(text_array(pa.array(texts)))
+    assert [int(counts[a:b].sum()) for a, b in zip(spans.first[:-1], spans.first[1:])] == want
+
+
 def test_prefix_counts_equal_encoding_each_prefix(spark):
     import sentencepiece
 
