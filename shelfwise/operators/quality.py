@@ -59,6 +59,17 @@ def multi_price_products(p: DataFrame) -> DataFrame:
     return per_product.filter(F.col("price_count") >= 2)
 
 
+def _equal_rows(p: DataFrame, cols: list[str], copies: str) -> DataFrame:
+    """Groups of equal rows with their number as ``copies``.
+
+    Hardly any row repeats, so a task that counts what it reads holds nearly all
+    of it. Dealing the rows into parts of even size first keeps that small,
+    however large the files are and however often one row occurs.
+    """
+    dealt = p.select(*cols, F.xxhash64(*cols).alias("_dealt_by")).hint("rebalance", "_dealt_by")
+    return dealt.groupBy(*cols).agg(_units().alias(copies))
+
+
 def _quality_checks() -> list[tuple[str, F.Column]]:
     lon = F.col("location.lon")
     price = F.col("price")
@@ -115,7 +126,7 @@ def duplicate_purchase_rows(p: DataFrame) -> DataFrame:
     NULL equals NULL and NaN equals NaN, as in Spark's grouping.
     """
     cols = [c for c in PURCHASE_COLUMNS if c in p.columns]
-    return p.groupBy(*cols).agg(_units().alias("copies")).filter(F.col("copies") > 1)
+    return _equal_rows(p, cols, "copies").filter(F.col("copies") > 1)
 
 
 def standardize_purchases(p: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 
 from shelfwise import jobs
+from shelfwise.operators import quality
+from shelfwise.sources.tables import PURCHASE_SCHEMA
 
 
 def plan(df) -> str:
@@ -39,3 +41,12 @@ def test_whole_table_figures_are_scalar_subqueries_not_cross_joins(spark, data_r
     for name in ["item_type_share", "products_above_average_price", "product_sales_ranking"]:
         text = plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01")))
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
+
+
+def test_repeated_rows_are_dealt_evenly_before_they_are_counted(spark):
+    # Made-up purchases; zero equals minus zero and NaN equals NaN, wherever the copies are read.
+    rows = [(1, "hats", price, 2, None, (zero, 1.0), None, None) for price in (float("nan"), 0.0, 3.5) for zero in (0.0, -0.0)]
+    found = quality.duplicate_purchase_rows(spark.createDataFrame(rows, PURCHASE_SCHEMA).repartition(6))
+    text = plan(found)
+    assert text.index("partial_count") < text.index("REBALANCE_PARTITIONS_BY_COL")
+    assert sorted(r["copies"] for r in found.collect()) == [2, 2, 2]
