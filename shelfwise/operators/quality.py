@@ -99,7 +99,7 @@ def purchase_quality_report(p: DataFrame) -> DataFrame:
     row occurs, so one pass over the table serves all checks.
     """
     checks = _quality_checks()
-    groups = p.groupBy(*p.columns).agg(_units().alias("_copies"))
+    groups = _equal_rows(p, p.columns, "_copies")
     copies = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_copies"))), F.lit(0))
     counts = groups.agg(
         copies(F.lit(True)).alias("_rows"),

@@ -50,3 +50,9 @@ def test_repeated_rows_are_dealt_evenly_before_they_are_counted(spark):
     text = plan(found)
     assert text.index("partial_count") < text.index("REBALANCE_PARTITIONS_BY_COL")
     assert sorted(r["copies"] for r in found.collect()) == [2, 2, 2]
+
+
+def test_quality_report_deals_rows_evenly_before_it_counts_them(spark):
+    report = quality.purchase_quality_report(spark.createDataFrame([(1, "hats", 0.0, 2, None, None, None, None)] * 3, PURCHASE_SCHEMA))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan(report)
+    assert {r["check_name"]: r["bad_rows"] for r in report.collect()}["repeated_row"] == 2
