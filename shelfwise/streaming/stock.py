@@ -36,11 +36,12 @@ def stock_alerts(daily_units: DataFrame, stock: DataFrame) -> DataFrame:
     held = stock.where("quantity IS NOT NULL").select(
         F.col("product_id").cast("long").alias("product_id"), F.col("quantity").cast("int").alias("quantity_in_stock")
     )
+    # Merge joins: a stream derives alerts with every batch, and a broadcast would send the stock through the driver each time.
     so_far = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     sold = daily_units.select("product_id", "day", F.sum("units").over(so_far).alias("sold"))
     first = F.min(F.when(F.col("sold") > F.col("quantity_in_stock"), F.struct("day", "sold")))
-    alerts = sold.join(held.distinct(), "product_id").groupBy("product_id", "quantity_in_stock").agg(first.alias("first"))
-    return alerts.where("first IS NOT NULL").join(held, ["product_id", "quantity_in_stock"]).select(
+    alerts = sold.join(held.distinct().hint("merge"), "product_id").groupBy("product_id", "quantity_in_stock").agg(first.alias("first"))
+    return alerts.where("first IS NOT NULL").join(held.hint("merge"), ["product_id", "quantity_in_stock"]).select(
         "product_id", "quantity_in_stock", F.col("first.day").alias("alert_date"), F.col("first.sold").alias("units_at_alert")
     )
 
@@ -73,7 +74,7 @@ def stream_stock_alerts_late_rows(
         new.unpersist()
         alerts.write(stock_alerts(units.read(parts, before=epoch + 1), stock), epoch)
         before, after = alerts.read(parts, before=epoch), alerts.read(parts, before=epoch + 1)
-        epoch_table.write(after.distinct().join(before, after.columns, "left_anti"), changes, epoch)
+        epoch_table.write(after.distinct().join(before.hint("merge"), after.columns, "left_anti"), changes, epoch)
 
     run_stream(read_landing(spark, landing, files_per_batch).writeStream.foreachBatch(sink), checkpoint, trigger_once)
     return alerts.read()

@@ -9,7 +9,7 @@ import pytest
 from shelfwise.sources.tables import PURCHASE_SCHEMA
 from shelfwise.streaming.files import LINE_SCHEMA
 from shelfwise.streaming.purchases import new_alerts
-from shelfwise.streaming.stock import stream_available_stock, stream_stock_alerts_late_rows
+from shelfwise.streaming.stock import stock_alerts, stream_available_stock, stream_stock_alerts_late_rows
 
 DAY = {n: datetime.date(2026, 3, n) for n in range(1, 20)}
 # Made-up purchases: (product, purchase day) by file day; product 5 is never stocked, and some rows come late.
@@ -46,6 +46,13 @@ def test_alerts_are_corrected_by_late_rows(spark, tmp_path, order):
         assert {tuple(r) for r in changed} == {(1, 2, DAY[1], 3), (1, 4, DAY[4], 5), (2, 3, DAY[9], 4)}
 
 
+def test_late_alerts_keep_stock_off_the_driver(spark):
+    daily = spark.createDataFrame([(1, DAY[1], 3)], "product_id long, day date, units long")
+    found = stock_alerts(daily, spark.createDataFrame([(1, 2)], "product_id long, quantity int"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(1, 2, DAY[1], 3)]
+
+
 def test_alerts_keep_stock_and_totals_off_the_driver(spark):
     daily = spark.createDataFrame([(1, DAY[2], 2), (1, DAY[3], 2)], "product_id long, file_date date, n long")
     before = spark.createDataFrame([(1, 1)], "product_id long, units long")
