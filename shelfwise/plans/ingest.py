@@ -41,8 +41,8 @@ def load_purchase_files(files: DataFrame, target: str) -> DataFrame:
     ledger = read_or_empty(spark, paths["ledger"], LEDGER_SCHEMA)
     # Only the dates that arrive are looked up, one value for each day in the batch.
     dates = [row[0] for row in files.select(file_date_of("file_name")).distinct().collect()]
-    known = loaded_purchases(spark, target).select("file_name", "line_no", "file_date")
-    known = known.where(F.col("file_date").isin(dates) | F.col("file_date").isNull()).drop("file_date")
+    arriving = F.col("file_date").isin(dates) | F.col("file_date").isNull()
+    known = loaded_purchases(spark, target).where(arriving).select("file_name", "line_no")
     new = files.join(known, ["file_name", "line_no"], "left_anti")
     batch = new_batch_id()
     corrupt_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
@@ -50,7 +50,7 @@ def load_purchase_files(files: DataFrame, target: str) -> DataFrame:
     # Rebalancing gathers a date's rows in few files and still splits a large date.
     rows.hint("rebalance", "file_date").write.mode("append").partitionBy("file_date").parquet(paths["purchases"])
     # The lines are parsed once; what follows reads the rows just written.
-    written = _purchases(spark, target).filter(F.col("batch_id") == batch)
+    written = _purchases(spark, target).where(arriving).filter(F.col("batch_id") == batch)
     if not written.isEmpty():
         written.filter(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "line", "reason", "batch_id"
